@@ -92,3 +92,80 @@ def clean_daily_prices(spark: SparkSession, source_dir: str,
                        out_dir: str | None = None) -> DataFrame:
     """The clean daily bar table, landed first if it does not exist yet."""
     return _ensure(spark, source_dir, out_dir, CLEAN_DAILY, land_daily_prices)
+
+
+# Reference SQL (DuckDB dialect) stating what the landing jobs return, used
+# by the tests as an independent check.  Views carry the landed table names.
+
+def _clean_bars_sql(raw_table: str, with_volume: bool) -> str:
+    volume_typed = (r", CASE WHEN regexp_full_match(trim(volume), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')"
+                    r" THEN TRY_CAST(trim(volume) AS DOUBLE) END AS v") if with_volume else ""
+    volume_out = "v AS volume, " if with_volume else ""
+    volume_order = ", v DESC NULLS LAST" if with_volume else ""
+    return rf"""
+WITH typed AS (
+  SELECT feed, symbol, received_at,
+    CASE WHEN regexp_full_match(trim(time), '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}Z')
+           OR regexp_full_match(trim(time), '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}')
+         THEN try_strptime(substr(trim(time), 1, 10) || ' ' || substr(trim(time), 12, 8), '%Y-%m-%d %H:%M:%S')
+    END AS t,
+    CASE WHEN regexp_full_match(trim(open), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(trim(open) AS DOUBLE) END AS o,
+    CASE WHEN regexp_full_match(trim(high), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(trim(high) AS DOUBLE) END AS h,
+    CASE WHEN regexp_full_match(trim(low), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(trim(low) AS DOUBLE) END AS l,
+    CASE WHEN regexp_full_match(trim(close), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(trim(close) AS DOUBLE) END AS c
+    {volume_typed}
+  FROM {raw_table}
+), valid AS (
+  SELECT * FROM typed
+  WHERE t IS NOT NULL AND o > 0 AND h > 0 AND l > 0 AND c > 0
+    AND l <= least(o, c) AND h >= greatest(o, c)
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY feed, symbol, t
+                               ORDER BY received_at DESC, c DESC, h DESC, l DESC, o DESC{volume_order}) AS rn
+  FROM valid
+)
+SELECT feed, symbol, t AS time, o AS open, h AS high, l AS low, c AS close, {volume_out}
+       CAST(t + INTERVAL 2 HOUR AS DATE) AS trade_date, date_trunc('hour', t) AS hour_start,
+       dayname(t) AS weekday, strftime(t, '%H:%M') AS clock, received_at
+FROM ranked WHERE rn = 1
+"""
+
+
+#: Clean 5-minute bars from ``raw_bars_5m``.
+CLEAN_BARS_5M_SQL = _clean_bars_sql("raw_bars_5m", True)
+#: Clean hourly bars from ``raw_bars_1h``.
+CLEAN_BARS_1H_SQL = _clean_bars_sql("raw_bars_1h", False)
+
+#: Invalid 5-minute rows with the first failing check.
+QUARANTINE_BARS_5M_SQL = r"""
+WITH typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(trim(time), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
+           OR regexp_full_match(trim(time), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(substr(trim(time), 1, 10) || ' ' || substr(trim(time), 12, 8), '%Y-%m-%d %H:%M:%S')
+    END AS t,
+    CASE WHEN regexp_full_match(trim(open), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(trim(open) AS DOUBLE) END AS o,
+    CASE WHEN regexp_full_match(trim(high), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(trim(high) AS DOUBLE) END AS h,
+    CASE WHEN regexp_full_match(trim(low), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(trim(low) AS DOUBLE) END AS l,
+    CASE WHEN regexp_full_match(trim(close), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(trim(close) AS DOUBLE) END AS c
+  FROM raw_bars_5m
+), reasoned AS (
+  SELECT *, CASE
+    WHEN t IS NULL THEN 'bad_time'
+    WHEN o IS NULL OR h IS NULL OR l IS NULL OR c IS NULL OR o <= 0 OR h <= 0 OR l <= 0 OR c <= 0 THEN 'bad_price'
+    WHEN l > least(o, c) OR h < greatest(o, c) THEN 'inconsistent'
+  END AS reason FROM typed
+)
+SELECT feed, symbol, time, open, high, low, close, volume, source_file, received_at, reason
+FROM reasoned WHERE reason IS NOT NULL
+"""
+
+#: Newest download of each daily bar.
+CLEAN_DAILY_PRICES_SQL = """
+SELECT ticker, symbol, date, open, high, low, close, adj_close, volume, downloaded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY downloaded_at DESC,
+                                   symbol DESC, open DESC, high DESC, low DESC, close DESC,
+                                   adj_close DESC, volume DESC) AS rn
+      FROM raw_daily_prices)
+WHERE rn = 1
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barlytics.config import table_path
 from barlytics.operators import sessions as ops
 from barlytics.operators.bars import bar_deltas as bar_delta_columns
-from barlytics.plans.landing import clean_bars_1h, clean_bars_5m
+from barlytics.plans.landing import CLEAN_BARS_1H_SQL, CLEAN_BARS_5M_SQL, clean_bars_1h, clean_bars_5m
 from barlytics.sources.tables import keyed_append, overwrite_keep_columns, overwrite_table
 
 SESSION_KEY = ["feed", "symbol", "trade_date"]
@@ -154,3 +154,164 @@ def session_pivot_levels(spark: SparkSession, source_dir: str, out_dir: str | No
     s = ops.session_bars(clean_bars_5m(spark, source_dir, out_dir))
     s = with_pivot_levels(s, "day_open", "day_high", "day_low", "day_close")
     return s.select(*SESSION_KEY, "day_close", *PIVOT_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) for the tests: what each session job returns.
+
+_SESSIONS_CTE = """
+sessions AS (
+  SELECT feed, symbol, trade_date, arg_min(open, time) AS day_open, max(high) AS day_high,
+         min(low) AS day_low, arg_max(close, time) AS day_close, count(*) AS bars,
+         count(*) FILTER (WHERE hour(hour_start) = 22) AS hour_bars,
+         min(hour_start) FILTER (WHERE hour(hour_start) = 22) AS hour_start,
+         arg_min(open, time) FILTER (WHERE hour(hour_start) = 22) AS hour_open,
+         max(high) FILTER (WHERE hour(hour_start) = 22) AS hour_high,
+         min(low) FILTER (WHERE hour(hour_start) = 22) AS hour_low,
+         arg_max(close, time) FILTER (WHERE hour(hour_start) = 22) AS hour_close
+  FROM bars GROUP BY ALL
+), prev AS (
+  SELECT *, lag(trade_date) OVER w AS prev_trade_date, lag(day_open) OVER w AS prev_open,
+         lag(day_high) OVER w AS prev_high, lag(day_low) OVER w AS prev_low,
+         lag(day_close) OVER w AS prev_close
+  FROM sessions WINDOW w AS (PARTITION BY feed, symbol ORDER BY trade_date)
+)"""
+
+
+def _hit_counts_sql(clean_sql: str) -> str:
+    return f"""
+WITH bars AS ({clean_sql}),
+d AS (
+  SELECT *, round(day_high - day_open, 3) AS high_open, round(day_open - day_low, 3) AS low_open
+  FROM (SELECT *, arg_min(open, time) OVER s AS day_open, max(high) OVER s AS day_high,
+               min(low) OVER s AS day_low
+        FROM bars WINDOW s AS (PARTITION BY feed, symbol, trade_date))
+), f AS (
+  SELECT *, round(high_open * 0.1, 3) AS high_band_10, round(high_open * 0.2, 3) AS high_band_20,
+         round(low_open * 0.1, 3) AS low_band_10, round(low_open * 0.2, 3) AS low_band_20
+  FROM d
+), flags AS (
+  SELECT *,
+    CASE WHEN round(day_high - high, 3) <= high_band_10 THEN 1 ELSE 0 END AS high_hit_10,
+    CASE WHEN round(day_high - high, 3) <= high_band_20 THEN 1 ELSE 0 END AS high_hit_20,
+    CASE WHEN round(low - day_low, 3) <= low_band_10 THEN 1 ELSE 0 END AS low_hit_10,
+    CASE WHEN round(low - day_low, 3) <= low_band_20 THEN 1 ELSE 0 END AS low_hit_20
+  FROM f
+)"""
+
+
+#: Per-bar bands and flags on clean 5-minute bars.
+EXTREME_HIT_FLAGS_SQL = _hit_counts_sql(CLEAN_BARS_5M_SQL) + """
+SELECT feed, symbol, time, trade_date, high_open, low_open, high_band_10, high_band_20,
+       low_band_10, low_band_20, high_hit_10, high_hit_20, low_hit_10, low_hit_20 FROM flags
+"""
+
+_COUNTS = """
+SELECT feed, symbol, trade_date, max(day_high) AS day_high, sum(high_hit_10) AS high_hits_10,
+       sum(high_hit_20) AS high_hits_20, sum(low_hit_10) AS low_hits_10, sum(low_hit_20) AS low_hits_20
+FROM flags GROUP BY ALL
+"""
+#: Session hit counts on clean 5-minute bars.
+SESSION_HIT_COUNTS_5M_SQL = _hit_counts_sql(CLEAN_BARS_5M_SQL) + _COUNTS
+#: Session hit counts on clean hourly bars.
+SESSION_HIT_COUNTS_1H_SQL = _hit_counts_sql(CLEAN_BARS_1H_SQL) + _COUNTS
+
+_WITH_SESSIONS = f"WITH bars AS ({CLEAN_BARS_5M_SQL}),{_SESSIONS_CTE}"
+
+#: Session OHLC and moves.
+SESSION_SUMMARY_SQL = _WITH_SESSIONS + """
+SELECT feed, symbol, trade_date, day_open, day_high, day_low, day_close,
+       round(day_close - day_open, 3) AS close_minus_open, round(day_high - day_open, 3) AS high_minus_open,
+       round(day_open - day_low, 3) AS open_minus_low, bars
+FROM sessions
+"""
+
+#: Opening-hour summary per session.
+FIRST_HOUR_SUMMARY_SQL = _WITH_SESSIONS + """
+SELECT feed, symbol, trade_date, hour_start,
+       (hour_start AT TIME ZONE 'UTC') AT TIME ZONE 'America/Chicago' AS hour_start_local,
+       hour_open, hour_high, hour_low, hour_close, round(hour_high - hour_open, 3) AS high_minus_open,
+       round(hour_open - hour_low, 3) AS open_minus_low, round(hour_open - hour_close, 3) AS open_minus_close
+FROM sessions WHERE hour_bars > 0
+"""
+
+#: Sessions beside their opening hour.
+SESSION_WITH_FIRST_HOUR_SQL = _WITH_SESSIONS + """
+SELECT feed, symbol, trade_date, day_open, day_high, day_low, day_close, hour_open, hour_high,
+       hour_low, hour_close, round(hour_open - hour_close, 3) AS first_open_minus_close
+FROM sessions
+"""
+
+#: Opening hour against the whole day.
+FIRST_HOUR_VS_SESSION_SQL = _WITH_SESSIONS + """
+SELECT feed, symbol, trade_date, round(day_high - hour_open, 3) AS day_high_minus_hour_open,
+       round(hour_open - day_low, 3) AS hour_open_minus_day_low,
+       round(hour_open - hour_close, 3) AS hour_open_minus_close
+FROM sessions WHERE hour_bars > 0
+"""
+
+#: Previous session present in the data.
+PREVIOUS_SESSION_SQL = _WITH_SESSIONS + """
+SELECT feed, symbol, trade_date, day_open, day_high, day_low, day_close, prev_trade_date,
+       prev_open, prev_high, prev_low, prev_close
+FROM prev
+"""
+
+#: Opening hour against the previous session.
+FIRST_HOUR_WITH_PREVIOUS_SQL = _WITH_SESSIONS + """
+SELECT feed, symbol, trade_date, hour_open, hour_close, prev_high, prev_low, prev_close,
+       round(hour_open - prev_close, 3) AS hour_open_minus_prev_close,
+       round(prev_high - hour_open, 3) AS prev_high_minus_hour_open,
+       round(hour_open - prev_low, 3) AS hour_open_minus_prev_low
+FROM prev WHERE hour_bars > 0
+"""
+
+#: Last bar of the session against the day's extremes, per bar.
+LAST_BAR_DELTAS_SQL = f"WITH bars AS ({CLEAN_BARS_5M_SQL})" + """
+SELECT feed, symbol, time, trade_date, last_high, last_low,
+       round(day_high - last_high, 3) AS day_high_minus_last_high,
+       round(last_low - day_low, 3) AS last_low_minus_day_low, round(day_high - day_low, 3) AS day_range
+FROM (SELECT *, max(high) OVER s AS day_high, min(low) OVER s AS day_low,
+             arg_max(high, time) OVER s AS last_high, arg_max(low, time) OVER s AS last_low
+      FROM bars WINDOW s AS (PARTITION BY feed, symbol, trade_date))
+"""
+
+#: First and last session and session count per series.
+EARLIEST_SESSION_SQL = f"WITH bars AS ({CLEAN_BARS_5M_SQL})" + """
+SELECT feed, symbol, min(trade_date) AS first_trade_date, max(trade_date) AS last_trade_date,
+       count(DISTINCT trade_date) AS sessions
+FROM bars GROUP BY ALL
+"""
+
+#: Asian and US window moves per session.
+REGIONAL_DELTAS_SQL = f"WITH bars AS ({CLEAN_BARS_5M_SQL})" + """
+SELECT feed, symbol, trade_date,
+  round(arg_max(close, time) FILTER (WHERE clock >= '22:00' OR clock < '07:00')
+        - arg_min(open, time) FILTER (WHERE clock >= '22:00' OR clock < '07:00'), 3) AS asia_delta,
+  round(arg_max(close, time) FILTER (WHERE clock >= '13:00' AND clock < '20:00')
+        - arg_min(open, time) FILTER (WHERE clock >= '13:00' AND clock < '20:00'), 3) AS us_delta,
+  count(*) FILTER (WHERE clock >= '22:00' OR clock < '07:00') AS asia_bars,
+  count(*) FILTER (WHERE clock >= '13:00' AND clock < '20:00') AS us_bars
+FROM bars GROUP BY ALL
+"""
+
+#: Session move and the previous session's.
+PREVIOUS_DAY_DELTA_SQL = _WITH_SESSIONS + """
+SELECT feed, symbol, trade_date, round(day_close - day_open, 3) AS delta, prev_trade_date,
+       round(prev_close - prev_open, 3) AS prev_delta
+FROM prev
+"""
+
+#: Mean bar move per session.
+DAILY_AVG_DELTA_SQL = f"WITH bars AS ({CLEAN_BARS_5M_SQL})" + """
+SELECT feed, symbol, trade_date, avg(close - open) AS avg_delta, count(*) AS bars FROM bars GROUP BY ALL
+"""
+
+#: Pivot levels from session OHLC.
+SESSION_PIVOT_LEVELS_SQL = _WITH_SESSIONS + """
+SELECT feed, symbol, trade_date, day_close, pp, (day_open + day_high + day_low + day_close) / 4 AS p,
+  2 * pp - day_low AS r1, pp + day_high - day_low AS r2, day_high + 2 * (pp - day_low) AS r3,
+  day_high + 3 * (pp - day_low) AS r4, day_high + 4 * (pp - day_low) AS r5,
+  2 * pp - day_high AS s1, pp - day_high + day_low AS s2, day_low - 2 * (day_high - pp) AS s3,
+  day_low - 3 * (day_high - pp) AS s4, day_low - 4 * (day_high - pp) AS s5
+FROM (SELECT *, (day_high + day_low + day_close) / 3 AS pp FROM sessions)
+"""
