@@ -54,6 +54,8 @@ def holdout_split(df: DataFrame, n: int = 100, series: Sequence[str] = SERIES,
     A series with ``n`` rows or fewer is all test.  ``time`` must be unique
     within a series.
     """
+    if n <= 0:
+        return df.withColumn("split", F.lit("train"))
     cut = holdout_cutoffs(df, n, series, time_col).select(*series, "test_from")
     out = df.join(cut, list(series))
     return out.withColumn(
