@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from barlytics.config import table_path, use_utc
 from barlytics.models import cascade as cm
 from barlytics.sources.landing import clean_bar_columns
-from barlytics.sources.tables import keyed_append, table_exists
+from barlytics.sources.tables import keyed_append, path_exists
 from barlytics.streaming import bars as sb
 from barlytics.streaming.landing import upsert_batch
 
@@ -110,7 +110,7 @@ def stream_forecasts(spark: SparkSession, source_dir: str, out_dir: str | None =
          .option("checkpointLocation", _checkpoint(spark, source_dir, out_dir, f"forecasts_{preset}"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    if not table_exists(spark, published):
+    if not path_exists(spark, published):
         return spark.createDataFrame([], "feed string, symbol string, time timestamp, time_local timestamp_ntz, "
                                          "yhat double, yhat_lower double, yhat_upper double, y double")
     return spark.read.parquet(published)

@@ -29,6 +29,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists.  Tables written with dynamic partition
+    overwrite carry no root ``_SUCCESS`` marker, so their existence is the
+    folder's."""
+    fs, p = _jvm_path(spark, path)
+    return bool(fs.exists(p))
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

@@ -18,7 +18,7 @@ from barlytics.config import checkpoint_dir
 from barlytics.operators.dedupe import latest_per_key
 from barlytics.sources.landing import BAR_KEY, REVISION_ORDER, land_bars, quarantine_rows
 from barlytics.sources.raw import as_text
-from barlytics.sources.tables import table_exists
+from barlytics.sources.tables import path_exists
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_path: str) -> None:
@@ -28,7 +28,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_pa
         .mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("batch_id").parquet(quarantine_path)
     new = land_bars(raw)
-    if table_exists(spark, clean_path):
+    if path_exists(spark, clean_path):
         stored = spark.read.parquet(clean_path)
         touched = new.select("trade_date").distinct()
         stored = stored.join(touched, "trade_date", "left_semi").select(*new.columns)
