@@ -36,6 +36,7 @@ def _run_cascade(spark: SparkSession, source_dir: str, out_dir, preset_name: str
     preset = cm.PRESETS[preset_name]
     result = cm.cascade_forecast(clean_bars_5m(spark, source_dir, out_dir), as_of, preset)
     forecast = overwrite_table(result.forecast, table_path(spark, source_dir, f"cascade_{preset_name}", out_dir))
+    result.release()
     overwrite_table(cm.held_out_scores(forecast), table_path(spark, source_dir, f"cascade_{preset_name}_scores", out_dir))
     if publish:
         publish_hour(forecast.select(*FORECAST_COLUMNS), as_of,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barlytics.config import table_path, use_utc
 from barlytics.sources.landing import (BAR_KEY, DAILY_KEY, land_bars, land_daily,
                                        quarantine_rows)
-from barlytics.sources.raw import read_daily_prices, read_raw_bars
+from barlytics.sources.raw import read_daily_prices, read_raw_bars, spread
 from barlytics.sources.tables import (keyed_append, keyed_upsert, overwrite_table,
                                       read_table, table_exists)
 
@@ -31,7 +31,7 @@ def _land_intraday(spark: SparkSession, source_dir: str, out_dir: str | None,
                    raw_name: str, clean_name: str, quarantine_name: str,
                    with_volume: bool) -> DataFrame:
     use_utc(spark)
-    raw = read_raw_bars(spark, f"{source_dir}/{raw_name}", with_volume)
+    raw = spread(read_raw_bars(spark, f"{source_dir}/{raw_name}", with_volume))
     overwrite_table(quarantine_rows(raw),
                     table_path(spark, source_dir, quarantine_name, out_dir))
     clean = land_bars(raw, with_volume).sortWithinPartitions(*BAR_KEY)

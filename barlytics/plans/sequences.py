@@ -132,7 +132,8 @@ def next_bar_sequence_forecast(spark: SparkSession, source_dir: str, out_dir: st
     """
     bars = clean_bars_5m(spark, source_dir, out_dir)
     stats, scaled, vector, seqs = _scaled_sequences(bars, length, train)
-    models = fit_next_bar_models(seqs, length, SERIES, ridge)
+    models = overwrite_table(fit_next_bar_models(seqs, length, SERIES, ridge),
+                             table_path(spark, source_dir, "next_bar_models", out_dir))
     overwrite_table(score_models(models, seqs, length, SERIES),
                     table_path(spark, source_dir, "next_bar_scores", out_dir))
     counts = bars.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("_bars")).where(F.col("_bars") >= length + 2)

@@ -59,3 +59,16 @@ def read_daily_prices(spark: SparkSession, path: str) -> DataFrame:
         *[F.col(c).cast("double") for c in ("open", "high", "low", "close", "adj_close")],
         F.col("volume").cast("bigint"), F.col("downloaded_at").cast("timestamp"),
     )
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields too few tasks.
+
+    Landed files usually come in large numbers and split naturally; a few
+    large files with one row group each would otherwise leave validation to
+    a handful of tasks.  The check only plans the scan, it runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
