@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,25 +36,35 @@ def sufficient_statistics(df: DataFrame, keys: Sequence[str], p: int, k: int,
     width = p * p + p * k + k * k + 1
     schema = T.StructType(_key_fields(df, keys) + [T.StructField("partial", T.ArrayType(T.DoubleType()))])
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
                 continue
-            out = []
-            for key, g in pdf.groupby(keys, sort=False, dropna=False):
-                x = np.asarray(g[x_col].tolist(), dtype=float).reshape(len(g), p)
-                y = np.asarray(g[y_col].tolist(), dtype=float).reshape(len(g), k)
-                ok = ~np.isnan(y).any(axis=1) & ~np.isnan(x).any(axis=1)
-                x, y = x[ok], y[ok]
-                if len(x) == 0:
+            # list columns flatten to one contiguous buffer: no per-row Python objects
+            x = batch.column(x_col).flatten().to_numpy(zero_copy_only=False).reshape(n, p)
+            y = batch.column(y_col).flatten().to_numpy(zero_copy_only=False).reshape(n, k)
+            ok = ~np.isnan(y).any(axis=1) & ~np.isnan(x).any(axis=1)
+            key_frame = batch.select(keys).to_pandas()
+            codes = key_frame.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
+            firsts = key_frame.drop_duplicates().index.to_numpy() if len(keys) else np.array([0])
+            out_keys = {c: [] for c in keys}
+            out_vals = []
+            for g, first in enumerate(firsts):
+                take = (codes == codes[first]) & ok
+                xs, ys = x[take], y[take]
+                if len(xs) == 0:
                     continue
-                vec = np.concatenate([(x.T @ x).ravel(), (x.T @ y).ravel(), (y.T @ y).ravel(), [len(x)]])
-                key = key if isinstance(key, tuple) else (key,)
-                out.append(list(key) + [vec.tolist()])
-            if out:
-                yield pd.DataFrame(out, columns=keys + ["partial"])
-
-    parts = df.select(*keys, x_col, y_col).mapInPandas(partial, schema)
+                vec = np.concatenate([(xs.T @ xs).ravel(), (xs.T @ ys).ravel(), (ys.T @ ys).ravel(), [len(xs)]])
+                for c in keys:
+                    out_keys[c].append(key_frame[c].iloc[first])
+                out_vals.append(vec)
+            if out_vals:
+                cols = [pa.array(out_keys[c], type=batch.schema.field(c).type) for c in keys]
+                cols.append(pa.array([v.tolist() for v in out_vals], type=pa.list_(pa.float64())))
+                yield pa.RecordBatch.from_arrays(cols, names=keys + ["partial"])
+
+    parts = df.select(*keys, x_col, y_col).mapInArrow(partial, schema)
     cells = parts.select(*keys, F.posexplode("partial").alias("pos", "v"))
     sums = cells.groupBy(*keys, "pos").agg(F.sum("v").alias("v"))
     packed = sums.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("cells"))

@@ -49,6 +49,7 @@ def _raw(spark, rows):
 
 
 def test_reasons_and_revisions(spark):
+    # Landed rows made up for this test, several deliberately malformed.
     t0 = dt.datetime(2024, 7, 1, 23, 0)
     t1 = dt.datetime(2024, 7, 2, 1, 0)
     rows = [
