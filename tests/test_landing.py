@@ -71,3 +71,22 @@ def test_reasons_and_revisions(spark):
     assert str(bar.trade_date) == "2024-07-02" and bar.clock == "22:05" and bar.weekday == "Monday"
     reasons = sorted(r.reason for r in quarantine_rows(raw).collect())
     assert reasons == ["bad_price", "bad_price", "bad_time", "bad_time", "bad_time", "inconsistent"]
+
+
+def test_csv_reader_lands_by_column_name(spark):
+    import os
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="barlytics-csv-")
+    # A small landed file made up for this test; columns out of order, one bad price.
+    with open(os.path.join(folder, "bars.csv"), "w") as fh:
+        fh.write("close,time,Volume,open,low,high\n")
+        fh.write("101,2024-01-07T22:00:00Z,10,100,99,102\n")
+        fh.write("103,2024-01-07T22:05:00Z,20.0,101,100,104\n")
+        fh.write("n/a,2024-01-07T22:10:00Z,30,103,100,104\n")
+    from barlytics.sources.raw import read_bars_csv
+    raw = read_bars_csv(spark, folder, feed="csvfeed", symbol="S")
+    clean = land_bars(raw).orderBy("time").collect()
+    assert [(r.open, r.high, r.low, r.close, r.volume) for r in clean] == [
+        (100.0, 102.0, 99.0, 101.0, 10.0), (101.0, 104.0, 100.0, 103.0, 20.0)]
+    assert all(str(r.trade_date) == "2024-01-08" for r in clean)
+    assert [r.reason for r in quarantine_rows(raw).collect()] == ["bad_price"]
