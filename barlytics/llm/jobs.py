@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.config import checkpoint_dir
-from barlytics.llm import archive, decontamination, quality, secrets, url_filter
+from barlytics.llm import archive, decontamination, language, quality, secrets, toxicity, url_filter
 from barlytics.llm.common import read_table
 
 #: host, path and verdict of the rules for crawled pages.
@@ -21,6 +21,38 @@ URL_RULES = [
 ]
 
 
+#: Rows with this remainder of their id's checksum are held out from learning.
+FOLDS, HELD_OUT = 4, 2
+TOXIC_FROM = 0.3
+
+
+def held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> tuple:
+    """Character model of ``docs`` and toxic features of those with a label."""
+    letters = toxicity.learn_letters(docs)
+    known = labels.select("doc_id", F.col("toxic").alias("_toxic")).where(~held_out())
+    labelled = docs.select("doc_id", "text").join(known, "doc_id")
+    return letters, toxicity.learn_toxicity(labelled, letters, label_col="_toxic")
+
+
+def score_toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, from labels outside the held-out fold."""
+    docs = read_table(spark, folder, "documents")
+    scored = toxicity.score_toxicity(docs, *toxicity_model(docs, read_table(spark, folder, "labels")))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def detect_document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, from labels outside the held-out fold."""
+    docs = read_table(spark, folder, "documents")
+    langs, model = language.learn_languages(docs.where(~held_out()))
+    rows = language.detect_languages(docs, langs, model)
+    return rows.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "langs")
+
+
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics and the cascade's verdict for every document."""
     rows = quality.quality_cascade(read_table(spark, folder, "documents"))
