@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.config import checkpoint_dir
-from barlytics.llm import archive, decontamination, language, quality, secrets, toxicity, url_filter
+from barlytics.llm import archive, decontamination, language, mixing, near_duplicates, quality, secrets, toxicity, url_filter
 from barlytics.llm.common import read_table
 
 #: host, path and verdict of the rules for crawled pages.
@@ -21,6 +21,8 @@ URL_RULES = [
 ]
 
 
+#: Target shares of tokens by language.
+LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
 #: Rows with this remainder of their id's checksum are held out from learning.
 FOLDS, HELD_OUT = 4, 2
 TOXIC_FROM = 0.3
@@ -41,7 +43,8 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> tuple:
 def score_toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, from labels outside the held-out fold."""
     docs = read_table(spark, folder, "documents")
-    scored = toxicity.score_toxicity(docs, *toxicity_model(docs, read_table(spark, folder, "labels")))
+    model = toxicity_model(docs, read_table(spark, folder, "labels"))
+    scored = docs.select("doc_id", toxicity.toxicity_score(F.col("text"), *model).alias("score"))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
@@ -105,3 +108,15 @@ def filter_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, matching rule and verdict for the URL of every page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_filter.filter_urls(read_table(spark, folder, "pages"), rules)
+
+
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates that bring the documents to target shares by language, learned from the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    labelled = docs.join(read_table(spark, folder, "labels").select("doc_id"), "doc_id", "left_semi")
+    return mixing.mix_to_weights(docs, labelled, LANGUAGE_WEIGHTS, domain_col="lang")
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near-duplicates for every document."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))

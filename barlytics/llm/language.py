@@ -119,22 +119,18 @@ def detect_languages(docs: DataFrame, langs: list[str], model: np.ndarray, text_
     Null texts and texts without a letter have the language ``UNKNOWN`` and score 0, and
     so has every text if nothing was learned.  Repeated rows are judged each.
     """
-    rows = docs.select(*keep, F.col(text_col).alias("_text"), F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
-    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema]
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("lang_pred string, score double, langs array<string>")
+    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = batch[list(keep)].copy()
-            if not len(langs):
-                yield out.assign(lang_pred=UNKNOWN, score=0.0, langs=[[]] * len(out))
-                continue
-            share = shares(batch["_text"].tolist(), shared.value)
-            known = batch["_letters"].to_numpy(bool) & (share.max(axis=1) > 0)
+            share = shares(batch.tolist(), model) if langs else np.zeros((len(batch), 1))
+            known = share.max(axis=1) > 0
             order = np.argsort(-share, axis=1, kind="stable")
-            yield out.assign(
-                lang_pred=np.where(known, np.array(langs, object)[order[:, 0]], UNKNOWN),
-                score=np.where(known, share.max(axis=1), 0.0),
-                langs=[[langs[k] for k in o if s[k] > 0.01] if ok else [] for o, s, ok in zip(order, share, known)])
-
-    return rows.mapInPandas(judge, ", ".join([*schema, "lang_pred string", "score double", "langs array<string>"]))
+            names = np.array(langs or [UNKNOWN], object)
+            yield pd.DataFrame({
+                "lang_pred": np.where(known, names[order[:, 0]], UNKNOWN), "score": np.where(known, share.max(axis=1), 0.0),
+                "langs": [[names[k] for k in o if s[k] > 0.01] for o, s in zip(order, share)]})
+
+    # Texts without a letter are passed as null, which has no language.
+    text = F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col))
+    return docs.select(*keep, judge(text).alias("_found")).select(*keep, "_found.*")

@@ -86,9 +86,12 @@ def find_secrets(docs: DataFrame, text_col: str = "text", owner_col: str = "sour
 
 def mask_secrets(docs: DataFrame, text_col: str = "text", owner_col: str = "source") -> DataFrame:
     """All rows and columns of ``docs``, with live-looking secrets replaced by ``MASK`` in the text."""
-    columns = docs.columns
-    rows = find_secrets(docs, text_col, owner_col, keep=tuple(columns))
+    # Plain names keep the given columns apart from those of the scan.
+    names = [f"column{i}" for i in range(len(docs.columns))]
+    text = names[docs.columns.index(text_col)]
+    owner = names[docs.columns.index(owner_col)] if owner_col in docs.columns else owner_col
+    rows = find_secrets(docs.toDF(*names), text, owner, keep=tuple(names))
     live = F.array_distinct(F.transform(F.filter("spans", lambda s: s["live"]), lambda s: s["value"]))
     longest_first = F.transform(F.array_sort(F.transform(live, lambda v: F.struct((-F.length(v)).alias("n"), v.alias("v")))), lambda s: s["v"])
-    masked = F.aggregate(longest_first, F.col(text_col), lambda text, v: F.replace(text, v, F.lit(MASK)))
-    return rows.select(*[masked.alias(c) if c == text_col else F.col(c) for c in columns])
+    masked = F.aggregate(longest_first, F.col(text), lambda t, v: F.replace(t, v, F.lit(MASK)))
+    return rows.withColumn(text, masked).select(*names).toDF(*docs.columns)

@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm.common import stored
@@ -24,12 +24,13 @@ from barlytics.llm.tokens import Words, chunks, joined
 #: Letters that a sign may stand for.
 STAND_INS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 SIGNS = re.escape("".join(STAND_INS))
+ANY = f"[a-z{SIGNS}]"
+GAP = r"[ .\-_*]"
+THRICE = r"(?P<same>[a-z])(?P=same){2}"
 #: Letters set apart; or a word with a sign beside a letter, or with a letter three times in a row.
-APART = r"(?<![^\W_])[^\W\d_](?:[ .\-_*][^\W\d_]){2,}(?![^\W_])"
-MIXED = rf"[a-z{SIGNS}]*(?:[a-z][{SIGNS}]|[{SIGNS}][a-z]|([a-z])\1\1)[a-z{SIGNS}]*"
+DISGUISED = re.compile(rf"(?<![^\W_]){ANY}(?:{GAP}{ANY}){{2,}}(?![^\W_])|{ANY}*(?:[a-z][{SIGNS}]|[{SIGNS}][a-z]|{THRICE}){ANY}*")
 #: What any disguise has, found faster than the whole of it.
-HINT = re.compile(rf"[a-z][{SIGNS}]|[{SIGNS}][a-z]|([a-z])\1\1|(?<![^\W_])[^\W\d_][ .\-_*][^\W\d_][ .\-_*][^\W\d_](?![^\W_])")
-DISGUISED = re.compile(f"({APART})|{MIXED}")
+HINT = re.compile(rf"[a-z][{SIGNS}]|[{SIGNS}][a-z]|{THRICE}|(?<![^\W_]){ANY}{GAP}{ANY}{GAP}{ANY}(?![^\W_])")
 
 #: Codes of the character model: 0 for all but a to z.
 CODES = np.zeros(256, np.int64)
@@ -143,27 +144,23 @@ def learn_toxicity(labelled: DataFrame, letters: np.ndarray, text_col: str = "te
     return marked.select("feature", ((F.col("toxic") + base) / (F.col("n") + 1)).alias("share")).toPandas()
 
 
-def score_toxicity(docs: DataFrame, letters: np.ndarray, marks: pd.DataFrame, text_col: str = "text",
-                   keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` and score, 0 to 1.
+def toxicity_score(text: Column, letters: np.ndarray, marks: pd.DataFrame) -> Column:
+    """Score of a text, 0 to 1: the share of its most toxic feature, a little raised by others.
 
-    A text has the share of its most toxic feature, a little raised by others.  Null and
-    empty texts score 0.  Repeated rows are scored each.
+    Null and empty texts score 0.
     """
-    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema]
     marks = marks.sort_values("feature")
-    shared = docs.sparkSession.sparkContext.broadcast((letters, marks["feature"].to_numpy(np.int64), marks["share"].to_numpy(float)))
+    known, share = marks["feature"].to_numpy(np.int64), marks["share"].to_numpy(float)
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        letters, known, share = shared.value
+    @F.pandas_udf("double")
+    def score_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             score, count = np.zeros(len(batch)), np.zeros(len(batch))
-            for text, feature in features(batch["_text"].tolist(), letters) if len(known) else ():
+            for text, feature in features(batch.tolist(), letters) if len(known) else ():
                 at = np.minimum(np.searchsorted(known, feature), len(known) - 1)
                 hit = known[at] == feature
                 np.maximum.at(score, text[hit], share[at[hit]])
                 np.add.at(count, text[hit], 1)
-            yield batch[list(keep)].assign(score=score * (1 - 0.05 / (1 + count)))
+            yield pd.Series(score * (1 - 0.05 / (1 + count)))
 
-    rows = docs.select(*keep, F.col(text_col).alias("_text"))
-    return rows.mapInPandas(judge, ", ".join([*schema, "score double"]))
+    return score_texts(text)
