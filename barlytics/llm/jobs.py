@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.config import checkpoint_dir
-from barlytics.llm import archive, decontamination, language, mixing, near_duplicates, quality, secrets, toxicity, url_filter
+from barlytics.llm import archive, decontamination, language, mixing, near_duplicates, quality, repeated_spans, secrets, toxicity, url_filter
 from barlytics.llm.common import read_table
 
 #: host, path and verdict of the rules for crawled pages.
@@ -120,3 +120,9 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near-duplicates for every document."""
     return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without its repeated byte strings, as sizes and a digest."""
+    rows = repeated_spans.remove_repeated_spans(read_table(spark, folder, "documents"))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -134,8 +134,11 @@ def near_duplicate_classes(docs: DataFrame, text_col: str = "text", id_col: str
     rows = docs.select(F.col(id_col).alias("_id"), text.alias("text"), F.xxhash64(text).alias("node"))
     banded = stored(rows.select("node", "text").mapInPandas(_bands, "node long, bands array<long>"), "bands")
     members = banded.select("node", F.explode("bands").alias("band")).distinct()
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = stored(members.join(shared, "band"), "band-members")
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(shared, "band"), "shared-bands")
+    # A text that many others vary has the most company, so it makes the best representative.
+    company = members.groupBy("node").agg(F.sum("n").alias("company"))
+    members = stored(members.select("band", "node").join(company, "node"), "band-members")
     texts = stored(rows.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "texts")
     labels = members.select("node").distinct().withColumn("root", F.col("node"))
     tested, wide = None, 1
@@ -144,7 +147,7 @@ def near_duplicate_classes(docs: DataFrame, text_col: str = "text", id_col: str
         open_bands = placed.groupBy("band").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where("_low < _high").select("band")
         placed = placed.join(open_bands, "band")
         # The same order in every band, so that a group of copies has few representatives.
-        first = Window.partitionBy("band").orderBy("node")
+        first = Window.partitionBy("band").orderBy(F.desc("company"), "node")
         chosen = placed.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= wide).select(
             "band", F.col("node").alias("_other"), F.col("root").alias("_root"))
         pairs = placed.join(chosen, "band").where("root <> _root").select(
