@@ -41,7 +41,11 @@ def build_session(master: str | None = None, app_name: str = "barlytics",
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Bar times are UTC instants; calendar functions must render them in UTC."""
+    """Bar times are UTC instants; calendar functions must render them in UTC.
+
+    Written times get their minimum and maximum per row group, so that time filters skip data.
+    """
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 

@@ -74,15 +74,18 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                columns=["anchor", "node", "first", "around"])
 
 
-def repeated_starts(around: list[bytes]) -> Iterator[tuple[int, int, int]]:
-    """Runs of starts whose strings occur more than once: index, first and last start."""
+def repeated_starts(around: list[bytes], times: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Runs of starts whose strings occur more than once: index, first and last start.
+
+    ``around`` holds different byte strings, each of which occurs ``times`` times.
+    """
     hashes = string_hashes(np.frombuffer(b"".join(around), np.uint8), LENGTH)
     sizes = np.fromiter(map(len, around), np.int64, len(around))
     begins = np.cumsum(sizes) - sizes
     which = np.repeat(np.arange(len(around)), sizes - LENGTH + 1)
     start = np.arange(len(which)) - np.repeat(np.cumsum(sizes - LENGTH + 1) - (sizes - LENGTH + 1), sizes - LENGTH + 1)
-    _, code, count = np.unique(hashes[begins[which] + start], return_inverse=True, return_counts=True)
-    at = np.flatnonzero(count[code] > 1)
+    _, code = np.unique(hashes[begins[which] + start], return_inverse=True)
+    at = np.flatnonzero(np.bincount(code, times[which])[code] > 1)
     edge = np.flatnonzero((np.diff(at) != 1) | (np.diff(which[at]) != 0))
     for a, b in zip(at[np.concatenate([[0], edge + 1])] if len(at) else [], at[np.append(edge, len(at) - 1)] if len(at) else []):
         yield which[a], start[a], start[b]
@@ -91,9 +94,10 @@ def repeated_starts(around: list[bytes]) -> Iterator[tuple[int, int, int]]:
 def _match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Repeated starts among rows that come sorted by anchor; an anchor's rows are looked at together."""
     def matched(rows: pd.DataFrame) -> pd.DataFrame:
-        node, first = rows["node"].to_numpy(), rows["first"].to_numpy()
-        return pd.DataFrame([(node[i], first[i] + a, first[i] + b) for i, a, b in repeated_starts(rows["around"].tolist())],
-                            columns=["node", "first", "last"]).astype("int64")
+        code, around = pd.factorize(rows["around"])
+        runs = pd.DataFrame(repeated_starts(list(around), np.bincount(code)), columns=["code", "low", "high"], dtype="int64")
+        found = pd.DataFrame({"code": code, "node": rows["node"].to_numpy(), "start": rows["first"].to_numpy()}).merge(runs, on="code")
+        return pd.DataFrame({"node": found["node"], "first": found["start"] + found["low"], "last": found["start"] + found["high"]})
 
     waiting: list[pd.DataFrame] = []
     for batch in batches:

@@ -1,7 +1,7 @@
 """Landing jobs: raw bar text and daily downloads into clean, typed tables.
 
-Downstream jobs read the clean tables these write.  When a clean table does
-not exist yet, the first job that needs it lands it.
+Downstream jobs read the clean tables these write.  Before each read, files that
+are new or changed since the last landing are landed.
 """
 
 from __future__ import annotations
@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.config import table_path, use_utc
-from barlytics.sources.landing import (BAR_KEY, DAILY_KEY, land_bars, land_daily,
-                                       quarantine_rows)
-from barlytics.sources.raw import read_daily_prices, read_raw_bars, spread
-from barlytics.sources.tables import (keyed_append, keyed_upsert, overwrite_table,
-                                      read_table, table_exists)
+from barlytics.sources.landing import (DAILY_KEY, clean_bar_columns, land_bars, land_daily,
+                                       quarantine_rows, upsert_bars)
+from barlytics.sources.raw import as_text, read_daily_prices, read_raw_bars
+from barlytics.sources.tables import keyed_upsert, mark_seen, overwrite_table, read_table, unseen_files
 
 #: File names of the landed tables inside a source folder.
 RAW_5M = "raw_bars_5m.parquet"
@@ -31,11 +30,16 @@ def _land_intraday(spark: SparkSession, source_dir: str, out_dir: str | None,
                    raw_name: str, clean_name: str, quarantine_name: str,
                    with_volume: bool) -> DataFrame:
     use_utc(spark)
-    raw = spread(read_raw_bars(spark, f"{source_dir}/{raw_name}", with_volume))
-    overwrite_table(quarantine_rows(raw),
-                    table_path(spark, source_dir, quarantine_name, out_dir))
-    clean = land_bars(raw, with_volume).sortWithinPartitions(*BAR_KEY)
-    return keyed_append(clean, table_path(spark, source_dir, clean_name, out_dir), BAR_KEY)
+    source = f"{source_dir}/{raw_name}"
+    path = table_path(spark, source_dir, clean_name, out_dir)
+    ledger = table_path(spark, source_dir, f"{clean_name}_files", out_dir)
+    raw = read_raw_bars(spark, source, with_volume)
+    new = unseen_files(spark, source, ledger)
+    if new:
+        overwrite_table(quarantine_rows(raw), table_path(spark, source_dir, quarantine_name, out_dir))
+        upsert_bars(land_bars(as_text(spark.read.parquet(*new), with_volume), with_volume), path)
+        mark_seen(spark, new, ledger)
+    return spark.read.schema(land_bars(raw, with_volume).schema).parquet(path).select(*clean_bar_columns(with_volume))
 
 
 def land_bars_5m(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,7 +47,7 @@ def land_bars_5m(spark: SparkSession, source_dir: str, out_dir: str | None = Non
 
     Invalid rows replace the quarantine table with their first failing check;
     valid rows are typed, resolved to each bar's latest revision, given
-    calendar columns and appended by key, so reruns add nothing.
+    calendar columns and merged by key, so reruns change nothing.
     """
     return _land_intraday(spark, source_dir, out_dir, RAW_5M, CLEAN_5M, QUARANTINE_5M, True)
 
@@ -65,33 +69,30 @@ def land_daily_prices(spark: SparkSession, source_dir: str,
                       out_dir: str | None = None) -> DataFrame:
     """Resolve overlapping daily downloads to the newest copy and upsert them."""
     use_utc(spark)
-    raw = read_daily_prices(spark, f"{source_dir}/{RAW_DAILY}")
-    return keyed_upsert(land_daily(raw), table_path(spark, source_dir, CLEAN_DAILY, out_dir),
-                        DAILY_KEY, ["downloaded_at"])
-
-
-def _ensure(spark: SparkSession, source_dir: str, out_dir: str | None, name: str, land) -> DataFrame:
-    use_utc(spark)
-    path = table_path(spark, source_dir, name, out_dir)
-    if not table_exists(spark, path):
-        land(spark, source_dir, out_dir)
+    source = f"{source_dir}/{RAW_DAILY}"
+    path = table_path(spark, source_dir, CLEAN_DAILY, out_dir)
+    ledger = table_path(spark, source_dir, f"{CLEAN_DAILY}_files", out_dir)
+    new = unseen_files(spark, source, ledger)
+    if new:
+        keyed_upsert(land_daily(read_daily_prices(spark, *new)), path, DAILY_KEY, ["downloaded_at"])
+        mark_seen(spark, new, ledger)
     return read_table(spark, path)
 
 
 def clean_bars_5m(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The clean 5-minute bar table, landed first if it does not exist yet."""
-    return _ensure(spark, source_dir, out_dir, CLEAN_5M, land_bars_5m)
+    """The clean 5-minute bar table with all files landed so far."""
+    return land_bars_5m(spark, source_dir, out_dir)
 
 
 def clean_bars_1h(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The clean hourly bar table, landed first if it does not exist yet."""
-    return _ensure(spark, source_dir, out_dir, CLEAN_1H, land_bars_1h)
+    """The clean hourly bar table with all files landed so far."""
+    return land_bars_1h(spark, source_dir, out_dir)
 
 
 def clean_daily_prices(spark: SparkSession, source_dir: str,
                        out_dir: str | None = None) -> DataFrame:
-    """The clean daily bar table, landed first if it does not exist yet."""
-    return _ensure(spark, source_dir, out_dir, CLEAN_DAILY, land_daily_prices)
+    """The clean daily bar table with all files landed so far."""
+    return land_daily_prices(spark, source_dir, out_dir)
 
 
 # Reference SQL (DuckDB dialect) stating what the landing jobs return, used

@@ -9,7 +9,7 @@ from barlytics.config import table_path
 from barlytics.operators import sessions as ops
 from barlytics.operators.bars import bar_deltas as bar_delta_columns
 from barlytics.plans.landing import CLEAN_BARS_1H_SQL, CLEAN_BARS_5M_SQL, clean_bars_1h, clean_bars_5m
-from barlytics.sources.tables import keyed_append, overwrite_keep_columns, overwrite_table
+from barlytics.sources.tables import overwrite_keep_columns, overwrite_table
 
 SESSION_KEY = ["feed", "symbol", "trade_date"]
 HIT_COUNT_COLUMNS = SESSION_KEY + ["day_high", "high_hits_10", "high_hits_20", "low_hits_10", "low_hits_20"]
@@ -67,22 +67,21 @@ def session_hit_counts_1h(spark: SparkSession, source_dir: str, out_dir: str | N
 
 
 def session_summary(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Session OHLC and main moves, appended by key to the session table."""
+    """Session OHLC and main moves; replaces the session table."""
     bars = clean_bars_5m(spark, source_dir, out_dir)
     cols = SESSION_KEY + ["day_open", "day_high", "day_low", "day_close", "close_minus_open",
                           "high_minus_open", "open_minus_low", "bars"]
     out = ops.session_summary(bars).select(*cols)
-    return keyed_append(out, table_path(spark, source_dir, "sessions_5m", out_dir), SESSION_KEY).select(*cols)
+    return overwrite_table(out, table_path(spark, source_dir, "sessions_5m", out_dir)).select(*cols)
 
 
 def first_hour_summary(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Opening hour (22:00 UTC) of each session, appended by key to the opening-hour table."""
+    """Opening hour (22:00 UTC) of each session; replaces the opening-hour table."""
     bars = clean_bars_5m(spark, source_dir, out_dir)
     cols = SESSION_KEY + ["hour_start", "hour_start_local", "hour_open", "hour_high", "hour_low",
                           "hour_close", "high_minus_open", "open_minus_low", "open_minus_close"]
     out = ops.first_hour_summary(bars).select(*cols)
-    return keyed_append(out, table_path(spark, source_dir, "opening_hours_5m", out_dir),
-                        SESSION_KEY).select(*cols)
+    return overwrite_table(out, table_path(spark, source_dir, "opening_hours_5m", out_dir)).select(*cols)
 
 
 def session_with_first_hour(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

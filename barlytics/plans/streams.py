@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from barlytics.config import table_path, use_utc
 from barlytics.models import cascade as cm
-from barlytics.sources.landing import clean_bar_columns
-from barlytics.sources.tables import keyed_append, path_exists
+from barlytics.plans.landing import CLEAN_5M
+from barlytics.sources.landing import clean_bar_columns, land_bars
+from barlytics.sources.raw import read_raw_bars
+from barlytics.sources.tables import keyed_append, table_exists
 from barlytics.streaming import bars as sb
 from barlytics.streaming.landing import upsert_batch
 
@@ -46,21 +48,22 @@ def _run_append(spark: SparkSession, df: DataFrame, source_dir: str, out_dir, na
 
 
 def stream_land_bars_5m(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                        files_per_batch: int | None = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Land 5-minute bars incrementally: upsert each batch's latest valid revisions."""
     use_utc(spark)
-    clean = table_path(spark, source_dir, "clean_bars_5m_stream", out_dir)
+    clean = table_path(spark, source_dir, CLEAN_5M, out_dir)
     quarantine = table_path(spark, source_dir, "quarantine_bars_5m_stream", out_dir)
     q = (raw_stream(spark, source_dir, files_per_batch).writeStream
          .foreachBatch(lambda batch, batch_id: upsert_batch(batch, batch_id, clean, quarantine))
          .option("checkpointLocation", _checkpoint(spark, source_dir, out_dir, "land_bars_5m"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(clean).select(*clean_bar_columns())
+    schema = land_bars(read_raw_bars(spark, f"{source_dir.rstrip('/')}/{RAW_GLOB}")).schema
+    return (spark.read.schema(schema).parquet(clean) if table_exists(spark, clean) else spark.createDataFrame([], schema)).select(*clean_bar_columns())
 
 
 def stream_hourly_bars(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                       files_per_batch: int | None = 1) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Hourly bars from the bar stream, each closed hour appended once."""
     use_utc(spark)
     return _run_append(spark, sb.hourly_bars(raw_stream(spark, source_dir, files_per_batch)),
@@ -68,7 +71,7 @@ def stream_hourly_bars(spark: SparkSession, source_dir: str, out_dir: str | None
 
 
 def stream_session_bars(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                        files_per_batch: int | None = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Trading-session summaries from the bar stream, each closed session appended once."""
     use_utc(spark)
     return _run_append(spark, sb.session_bars(raw_stream(spark, source_dir, files_per_batch)),
@@ -76,7 +79,7 @@ def stream_session_bars(spark: SparkSession, source_dir: str, out_dir: str | Non
 
 
 def stream_session_hit_counts(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                              files_per_batch: int | None = 1) -> DataFrame:
+                              files_per_batch: int | None = None) -> DataFrame:
     """Near-extreme counts of each closed trading session from the bar stream."""
     use_utc(spark)
     return _run_append(spark, sb.session_hit_counts(raw_stream(spark, source_dir, files_per_batch)),
@@ -88,10 +91,10 @@ def refresh_forecasts(batch: DataFrame, batch_id: int, clean: str, quarantine: s
     """Upsert the batch, then refit the cascade as of the newest bar and publish its hour."""
     upsert_batch(batch, batch_id, clean, quarantine)
     spark = batch.sparkSession
-    bars = spark.read.parquet(clean)
-    newest = bars.agg(F.max("time")).first()[0]
-    if newest is None:
+    if not table_exists(spark, clean):
         return
+    bars = spark.read.parquet(clean)
+    newest = bars.agg(F.max("time")).first()[0].astimezone(dt.timezone.utc).replace(tzinfo=None)
     forecast = cm.cascade_forecast(bars, newest, preset).forecast
     cols = ["feed", "symbol", "time", "time_local", "yhat", "yhat_lower", "yhat_upper", "y"]
     keyed_append(cm.current_hour(forecast.select(*cols), newest), published, ["feed", "symbol", "time"])
@@ -101,7 +104,7 @@ def stream_forecasts(spark: SparkSession, source_dir: str, out_dir: str | None =
                      preset: str = "day", files_per_batch: int | None = None) -> DataFrame:
     """Refit and republish the cascade as bars arrive; replays add no published rows."""
     use_utc(spark)
-    clean = table_path(spark, source_dir, "clean_bars_5m_forecast_stream", out_dir)
+    clean = table_path(spark, source_dir, CLEAN_5M, out_dir)
     quarantine = table_path(spark, source_dir, "quarantine_bars_5m_forecast_stream", out_dir)
     published = table_path(spark, source_dir, f"published_{preset}_stream", out_dir)
     p = cm.PRESETS[preset]
@@ -110,7 +113,7 @@ def stream_forecasts(spark: SparkSession, source_dir: str, out_dir: str | None =
          .option("checkpointLocation", _checkpoint(spark, source_dir, out_dir, f"forecasts_{preset}"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    if not path_exists(spark, published):
+    if not table_exists(spark, published):
         return spark.createDataFrame([], "feed string, symbol string, time timestamp, time_local timestamp_ntz, "
                                          "yhat double, yhat_lower double, yhat_upper double, y double")
     return spark.read.parquet(published)

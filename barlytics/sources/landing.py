@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlytics.config import checkpoint_dir
 from barlytics.functions.clock import parse_bar_time, with_calendar
 from barlytics.functions.prices import parse_decimal
 from barlytics.operators.dedupe import latest_per_key
 from barlytics.sources.raw import raw_bar_columns
+from barlytics.sources.tables import table_exists
 
 PRICES = ["open", "high", "low", "close"]
 BAR_KEY = ["feed", "symbol", "time"]
@@ -89,6 +91,24 @@ def land_bars(raw: DataFrame, with_volume: bool = True) -> DataFrame:
     return with_calendar(latest).select(*clean_bar_columns(with_volume))
 
 
+def upsert_bars(new: DataFrame, path: str) -> None:
+    """Merge clean bars into the table at ``path``, which is partitioned by ``trade_date``.
+
+    Only the trading days of ``new`` are rewritten.  Of the stored and the new row of a
+    bar the later revision stays, so a replay changes nothing.
+    """
+    spark = new.sparkSession
+    if table_exists(spark, path):
+        stored = spark.read.schema(new.schema).parquet(path)
+        touched = new.select("trade_date").distinct()
+        stored = stored.join(touched, "trade_date", "left_semi").select(*new.columns)
+        new = latest_per_key(new.unionByName(stored), BAR_KEY, REVISION_ORDER)
+    checkpoint_dir(spark)
+    merged = new.checkpoint(eager=True)
+    merged.hint("rebalance", "trade_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("trade_date").parquet(path)
+
+
 def raw_text(raw: DataFrame, with_volume: bool = True) -> DataFrame:
     """Landed rows with their text columns only, as quarantine stores them."""
     return raw.select(*raw_bar_columns(with_volume), "received_at")

@@ -50,9 +50,9 @@ def read_bars_csv(spark: SparkSession, path: str, feed: str, symbol: str,
     )
 
 
-def read_daily_prices(spark: SparkSession, path: str) -> DataFrame:
+def read_daily_prices(spark: SparkSession, *paths: str) -> DataFrame:
     """Read downloaded daily bars, typed as downloaded."""
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(*paths)
     return df.select(
         F.col("ticker").cast("string"), F.col("symbol").cast("string"),
         F.col("date").cast("date"),
@@ -60,15 +60,3 @@ def read_daily_prices(spark: SparkSession, path: str) -> DataFrame:
         F.col("volume").cast("bigint"), F.col("downloaded_at").cast("timestamp"),
     )
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it yields too few tasks.
-
-    Landed files usually come in large numbers and split naturally; a few
-    large files with one row group each would otherwise leave validation to
-    a handful of tasks.  The check only plans the scan, it runs no job.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

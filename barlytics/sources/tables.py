@@ -24,17 +24,37 @@ def _jvm_path(spark: SparkSession, path: str):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed table (a ``_SUCCESS`` marker)."""
-    fs, p = _jvm_path(spark, path.rstrip("/") + "/_SUCCESS")
-    return bool(fs.exists(p))
+    """True when ``path`` holds committed files or partitions.
+
+    Markers and unfinished writes, whose names start with ``_`` or ``.``, don't count.
+    """
+    fs, p = _jvm_path(spark, path)
+    return bool(fs.exists(p)) and any(f.getPath().getName()[0] not in "_." for f in fs.listStatus(p))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists.  Tables written with dynamic partition
-    overwrite carry no root ``_SUCCESS`` marker, so their existence is the
-    folder's."""
+def data_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Files of a landed table, each with its size and time of change in one text."""
     fs, p = _jvm_path(spark, path)
-    return bool(fs.exists(p))
+    found, files = {}, fs.listFiles(p, True)
+    while files.hasNext():
+        f = files.next()
+        if f.getPath().getName()[0] not in "_.":
+            found[f.getPath().toString()] = f"{f.getLen()} {f.getModificationTime()}"
+    return found
+
+
+def unseen_files(spark: SparkSession, path: str, ledger: str) -> dict[str, str]:
+    """Files of ``path`` that are new or changed since ``mark_seen`` noted them in ``ledger``."""
+    files = data_files(spark, path)
+    if not table_exists(spark, ledger):
+        return files
+    seen = {tuple(r) for r in spark.read.schema("file string, state string").parquet(ledger).collect()}
+    return {file: state for file, state in files.items() if (file, state) not in seen}
+
+
+def mark_seen(spark: SparkSession, files: dict[str, str], ledger: str) -> None:
+    """Note files as landed.  Call it after their rows are stored: a crash before it only lands them again."""
+    spark.createDataFrame(list(files.items()), "file string, state string").coalesce(1).write.mode("append").parquet(ledger)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

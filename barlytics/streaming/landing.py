@@ -14,26 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.config import checkpoint_dir
-from barlytics.operators.dedupe import latest_per_key
-from barlytics.sources.landing import BAR_KEY, REVISION_ORDER, land_bars, quarantine_rows
+from barlytics.sources.landing import land_bars, quarantine_rows, upsert_bars
 from barlytics.sources.raw import as_text
-from barlytics.sources.tables import path_exists
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_path: str) -> None:
-    spark = batch.sparkSession
     raw = as_text(batch)
     quarantine_rows(raw).withColumn("batch_id", F.lit(batch_id)).write \
         .mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("batch_id").parquet(quarantine_path)
-    new = land_bars(raw)
-    if path_exists(spark, clean_path):
-        stored = spark.read.parquet(clean_path)
-        touched = new.select("trade_date").distinct()
-        stored = stored.join(touched, "trade_date", "left_semi").select(*new.columns)
-        new = latest_per_key(new.unionByName(stored), BAR_KEY, REVISION_ORDER)
-    checkpoint_dir(spark)
-    merged = new.checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("trade_date").parquet(clean_path)
+    upsert_bars(land_bars(raw), clean_path)
