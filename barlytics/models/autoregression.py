@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlytics.functions.arrays import let
 from barlytics.models.linear import solve_ridge, sufficient_statistics
 
 N_FEATURES = 5
@@ -36,11 +37,10 @@ def fit_next_bar(sequences: DataFrame, length: int, series: Sequence[str], ridge
 def predict_next(beta: Column, window: Column, length: int) -> Column:
     """The next five features from a window of ``length`` vectors and a model's ``beta``."""
     p, k = 1 + N_FEATURES * length, N_FEATURES
-    xf = flat_input(window)
-    return F.transform(
+    return let(flat_input(window), lambda xf: F.transform(
         F.sequence(F.lit(0), F.lit(k - 1)),
         lambda j: F.aggregate(F.sequence(F.lit(0), F.lit(p - 1)), F.lit(0.0),
-                              lambda acc, i: acc + beta[i * k + j] * xf[i]))
+                              lambda acc, i: acc + beta[i * k + j] * xf[i])))
 
 
 def score_next_bar(models: DataFrame, sequences: DataFrame, length: int, series: Sequence[str]) -> DataFrame:

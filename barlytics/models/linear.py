@@ -2,16 +2,15 @@
 
 Each group (a series and a target, say) gets its own linear model
 ``y = X beta``.  Rows are never gathered per group: every task reduces its
-own rows to ``X'X``, ``X'Y``, ``Y'Y`` and ``n`` per group with NumPy, those
-partial sums are added by a grouped aggregate on ``(group, position)`` (one
-small shuffle, combined map-side), and each group's small system is solved
+own rows to one array per group with NumPy, the arrays of a group are added
+up after one small shuffle, and each group's small system is solved
 independently.  Memory per group depends on the number of features, never
 on the number of rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -20,56 +19,75 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Bytes of partial sums that a task holds before it passes them on.
+HELD_BYTES = 64 << 20
+
 
 def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
     return [df.schema[k] for k in keys]
 
 
+def _matrix(batch: pa.RecordBatch, column: str, width: int) -> np.ndarray:
+    """A column of equally long arrays as one matrix, without Python objects per row."""
+    return batch.column(column).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, width)
+
+
+def _summed(batches: Iterator[pa.RecordBatch], keys: list[str],
+            parts: Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]) -> Iterator[pa.RecordBatch]:
+    """Add up arrays by key; ``parts`` gives those of a batch, each with a row that has its key.
+
+    Beyond ``HELD_BYTES``, the sums so far are passed on when a new key comes: whole sums if
+    the rows are sorted by key, else parts of sums.
+    """
+    def table() -> pa.RecordBatch:
+        columns = [pa.array(values, kind) for values, kind in zip(zip(*sums), types)]
+        stats = pa.array(list(sums.values()), pa.list_(pa.float64()))
+        return pa.RecordBatch.from_arrays([*columns, stats], names=[*keys, "stats"])
+
+    sums: dict[tuple, np.ndarray] = {}
+    for batch in batches:
+        types = [batch.schema.field(c).type for c in keys]
+        for row, values in parts(batch):
+            key = tuple(batch.column(c)[row].as_py() for c in keys)
+            if key in sums:
+                sums[key] = sums[key] + values
+                continue
+            if len(sums) * values.nbytes > HELD_BYTES:
+                yield table()
+                sums = {}
+            sums[key] = values
+    if sums:
+        yield table()
+
+
 def sufficient_statistics(df: DataFrame, keys: Sequence[str], p: int, k: int,
                           x_col: str = "x", y_col: str = "y") -> DataFrame:
-    """Per group: ``stats`` = X'X (p*p), X'Y (p*k), Y'Y (k*k) and n, flattened.
+    """Per group: ``stats``, the upper triangle of Z'Z for Z = [X, Y] row by row, then the number of rows.
 
     ``x_col`` holds p features and ``y_col`` k targets per row, both
-    ``array<double>``.  Rows with a null target value are skipped.
+    ``array<double>``.  Rows with a null value in either are skipped.
     """
     keys = list(keys)
-    width = p * p + p * k + k * k + 1
-    schema = T.StructType(_key_fields(df, keys) + [T.StructField("partial", T.ArrayType(T.DoubleType()))])
+    upper = np.triu_indices(p + k)
+    schema = T.StructType(_key_fields(df, keys) + [T.StructField("stats", T.ArrayType(T.DoubleType()))])
 
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            # list columns flatten to one contiguous buffer: no per-row Python objects
-            x = batch.column(x_col).flatten().to_numpy(zero_copy_only=False).reshape(n, p)
-            y = batch.column(y_col).flatten().to_numpy(zero_copy_only=False).reshape(n, k)
-            ok = ~np.isnan(y).any(axis=1) & ~np.isnan(x).any(axis=1)
-            key_frame = batch.select(keys).to_pandas()
-            codes = key_frame.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
-            firsts = key_frame.drop_duplicates().index.to_numpy() if len(keys) else np.array([0])
-            out_keys = {c: [] for c in keys}
-            out_vals = []
-            for g, first in enumerate(firsts):
-                take = (codes == codes[first]) & ok
-                xs, ys = x[take], y[take]
-                if len(xs) == 0:
-                    continue
-                vec = np.concatenate([(xs.T @ xs).ravel(), (xs.T @ ys).ravel(), (ys.T @ ys).ravel(), [len(xs)]])
-                for c in keys:
-                    out_keys[c].append(key_frame[c].iloc[first])
-                out_vals.append(vec)
-            if out_vals:
-                cols = [pa.array(out_keys[c], type=batch.schema.field(c).type) for c in keys]
-                cols.append(pa.array([v.tolist() for v in out_vals], type=pa.list_(pa.float64())))
-                yield pa.RecordBatch.from_arrays(cols, names=keys + ["partial"])
-
-    parts = df.select(*keys, x_col, y_col).mapInArrow(partial, schema)
-    cells = parts.select(*keys, F.posexplode("partial").alias("pos", "v"))
-    sums = cells.groupBy(*keys, "pos").agg(F.sum("v").alias("v"))
-    packed = sums.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("cells"))
-    return packed.select(*keys, F.transform("cells", lambda c: c["v"]).alias("stats")) \
-        .where(F.size("stats") == width)
+    def products(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        if not batch.num_rows:
+            return
+        z = np.hstack([_matrix(batch, x_col, p), _matrix(batch, y_col, k)])
+        group = batch.select(keys).to_pandas().groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
+        order = np.argsort(group, kind="stable")
+        order = order[~np.isnan(z[order]).any(axis=1)]
+        for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+            if len(rows):
+                yield int(rows[0]), np.append((z[rows].T @ z[rows])[upper], len(rows))
+
+    def stored(batch: pa.RecordBatch) -> Iterable[tuple[int, np.ndarray]]:
+        return enumerate(_matrix(batch, "stats", len(upper[0]) + 1))
+
+    parts = df.select(*keys, x_col, y_col).mapInArrow(lambda batches: _summed(batches, keys, products), schema)
+    by_key = parts.repartition(*keys).sortWithinPartitions(*keys)
+    return by_key.mapInArrow(lambda batches: _summed(batches, keys, stored), schema)
 
 
 def solve_ridge(stats: DataFrame, keys: Sequence[str], p: int, k: int, ridge: float = 1.0,
@@ -89,25 +107,27 @@ def solve_ridge(stats: DataFrame, keys: Sequence[str], p: int, k: int, ridge: fl
     penalty = np.full(p, float(ridge))
     for i in free:
         penalty[i] = 0.0
+    upper = np.triu_indices(p + k)
 
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             betas, sses, ns = [], [], []
             for vec in pdf["stats"]:
                 v = np.asarray(vec, dtype=float)
-                xtx = v[: p * p].reshape(p, p)
-                xty = v[p * p: p * p + p * k].reshape(p, k)
-                yty = v[p * p + p * k: p * p + p * k + k * k].reshape(k, k)
-                n = int(round(v[-1]))
+                z = np.zeros((p + k, p + k))
+                z[upper] = v[:-1]
+                z += np.triu(z, 1).T
+                xtx, xty, yty = z[:p, :p], z[:p, p:], np.diag(z)[p:]
                 a = xtx + np.diag(penalty)
                 try:
                     b = np.linalg.solve(a, xty)
                 except np.linalg.LinAlgError:
                     b = np.linalg.lstsq(a, xty, rcond=None)[0]
-                sse = np.diag(yty) - 2 * np.einsum("pk,pk->k", b, xty) + np.einsum("pk,pq,qk->k", b, xtx, b)
+                sse = yty - 2 * np.einsum("pk,pk->k", b, xty) + np.einsum("pk,pq,qk->k", b, xtx, b)
                 betas.append(b.ravel().tolist())
-                sses.append(np.maximum(sse, 0.0).tolist())
-                ns.append(n)
+                # What rounding of the sums alone can leave is no residual.
+                sses.append(np.where(sse > 16 * p * np.finfo(float).eps * yty, sse, 0.0).tolist())
+                ns.append(int(round(v[-1])))
             out = pdf[keys].copy()
             out["beta"], out["sse"], out["n"] = betas, sses, ns
             yield out

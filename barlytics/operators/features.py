@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlytics.functions.arrays import let
 from barlytics.operators.ordering import holdout_split, last_rows
 
 SERIES = ["feed", "symbol"]
@@ -150,10 +151,9 @@ def recursive_rollout(windows: DataFrame, steps: int, next_rule, window_col: str
                     F.array().cast("array<array<double>>").alias("out"))
 
     def step(acc, _):
-        nxt = next_rule(acc["w"])
-        return F.struct(
+        return let(next_rule(acc["w"]), lambda nxt: F.struct(
             F.concat(F.slice(acc["w"], 2, F.size(acc["w"])), F.array(nxt)).alias("w"),
-            F.concat(acc["out"], F.array(nxt)).alias("out"))
+            F.concat(acc["out"], F.array(nxt)).alias("out")))
 
     rolled = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step)
     out = windows.withColumn("_out", rolled["out"])

@@ -36,15 +36,11 @@ def first_rows(df: DataFrame, n: int = 5, series: Sequence[str] = SERIES, time_c
 
 def holdout_cutoffs(df: DataFrame, n: int, series: Sequence[str] = SERIES,
                     time_col: str = "time") -> DataFrame:
-    """Per series: the earliest of its ``n`` latest times and its row count.
+    """Per series: ``test_from``, the earliest of its ``n`` latest times.
 
-    Only the top ``n`` rows per series and one count per series are
-    shuffled, however long the series is.
+    Only the top ``n`` rows per series are shuffled, however long the series is.
     """
-    tail = last_rows(df, n, series, time_col).groupBy(*series).agg(
-        F.min(time_col).alias("test_from"))
-    counts = df.groupBy(*series).agg(F.count(F.lit(1)).alias("rows"))
-    return tail.join(counts, list(series))
+    return last_rows(df, n, series, time_col).groupBy(*series).agg(F.min(time_col).alias("test_from"))
 
 
 def holdout_split(df: DataFrame, n: int = 100, series: Sequence[str] = SERIES,
@@ -56,7 +52,7 @@ def holdout_split(df: DataFrame, n: int = 100, series: Sequence[str] = SERIES,
     """
     if n <= 0:
         return df.withColumn("split", F.lit("train"))
-    cut = holdout_cutoffs(df, n, series, time_col).select(*series, "test_from")
+    cut = holdout_cutoffs(df, n, series, time_col)
     out = df.join(cut, list(series))
     return out.withColumn(
         "split", F.when(F.col(time_col) >= F.col("test_from"), "test").otherwise("train")

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlytics.functions.arrays import let
 from barlytics.functions.prices import rnd
 from barlytics.sources.landing import valid_bars
 from barlytics.sources.raw import as_text
@@ -32,8 +33,7 @@ def bar_rows() -> Column:
 
 def latest_revisions(rows: Column) -> Column:
     """Sorted, de-duplicated bars of a window: one struct per bar time, its latest revision."""
-    s = F.sort_array(rows)
-    return F.filter(s, lambda x, i: (i == F.size(s) - 1) | (s[i + 1]["time"] != x["time"]))
+    return let(F.sort_array(rows), lambda s: F.filter(s, lambda x, i: (i == F.size(s) - 1) | (F.get(s, i + 1)["time"] != x["time"])))
 
 
 def ohlc_of(bars: Column) -> dict[str, Column]:
