@@ -85,6 +85,14 @@ def _month_cascade(spark: SparkSession, source_dir: str, out_dir, as_of: dt.date
     return cm.cascade_forecast(clean_bars_5m(spark, source_dir, out_dir), as_of, cm.PRESETS["month"])
 
 
+def _saved(cascade: cm.CascadeResult, df: DataFrame, path: str) -> DataFrame:
+    """Write a table of the cascade and free what the cascade holds in memory."""
+    try:
+        return overwrite_table(df, path)
+    finally:
+        cascade.release()
+
+
 def fit_additive_models(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                         as_of: dt.datetime = AS_OF) -> DataFrame:
     """Model rows of the month cascade: open, high and low per series, then close with regressors."""
@@ -92,20 +100,22 @@ def fit_additive_models(spark: SparkSession, source_dir: str, out_dir: str | Non
     cols = SERIES + ["target", "n", "t0", "t1", "y_mean", "y_std", "sigma", "beta"]
     close = r.close_model.withColumn("target", F.lit("close"))
     models = r.driver_models.select(*cols).unionByName(close.select(*cols))
-    return overwrite_table(models, table_path(spark, source_dir, "additive_models_month", out_dir))
+    return _saved(r, models, table_path(spark, source_dir, "additive_models_month", out_dir))
 
 
 def prediction_intervals(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                          as_of: dt.datetime = AS_OF) -> DataFrame:
     """Open, high and low forecasts of the month cascade with 80% bounds from each model's spread."""
     r = _month_cascade(spark, source_dir, out_dir, as_of)
-    return r.driver_forecasts.select(*SERIES, "target", "time", "yhat", "yhat_lower", "yhat_upper")
+    bounds = r.driver_forecasts.select(*SERIES, "target", "time", "yhat", "yhat_lower", "yhat_upper")
+    return _saved(r, bounds, table_path(spark, source_dir, "driver_forecasts_month", out_dir))
 
 
 def merge_forecasts(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                     as_of: dt.datetime = AS_OF) -> DataFrame:
     """Open, high and low forecasts of the month cascade aligned on the times all three share."""
-    return _month_cascade(spark, source_dir, out_dir, as_of).merged_drivers
+    r = _month_cascade(spark, source_dir, out_dir, as_of)
+    return _saved(r, r.merged_drivers, table_path(spark, source_dir, "merged_forecasts_month", out_dir))
 
 
 def forecast_components(spark: SparkSession, source_dir: str, out_dir: str | None = None,
@@ -115,7 +125,8 @@ def forecast_components(spark: SparkSession, source_dir: str, out_dir: str | Non
     r = _month_cascade(spark, source_dir, out_dir, as_of)
     grid = r.driver_forecasts.select(*SERIES, "target", "time")
     parts = components(r.driver_models, grid, SERIES + ["target"], cm.driver_spec(preset))
-    return parts.select(*SERIES, "target", "time", "trend", "seasonal", "regressors", "yhat")
+    parts = parts.select(*SERIES, "target", "time", "trend", "seasonal", "regressors", "yhat")
+    return _saved(r, parts, table_path(spark, source_dir, "forecast_components_month", out_dir))
 
 
 def blend_forecasts(spark: SparkSession, source_dir: str, out_dir: str | None = None,

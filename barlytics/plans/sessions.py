@@ -214,10 +214,10 @@ SESSION_HIT_COUNTS_5M_SQL = _hit_counts_sql(CLEAN_BARS_5M_SQL) + _COUNTS
 #: Session hit counts on clean hourly bars.
 SESSION_HIT_COUNTS_1H_SQL = _hit_counts_sql(CLEAN_BARS_1H_SQL) + _COUNTS
 
-_WITH_SESSIONS = f"WITH bars AS ({CLEAN_BARS_5M_SQL}),{_SESSIONS_CTE}"
+WITH_SESSIONS = f"WITH bars AS ({CLEAN_BARS_5M_SQL}),{_SESSIONS_CTE}"
 
 #: Session OHLC and moves.
-SESSION_SUMMARY_SQL = _WITH_SESSIONS + """
+SESSION_SUMMARY_SQL = WITH_SESSIONS + """
 SELECT feed, symbol, trade_date, day_open, day_high, day_low, day_close,
        round(day_close - day_open, 3) AS close_minus_open, round(day_high - day_open, 3) AS high_minus_open,
        round(day_open - day_low, 3) AS open_minus_low, bars
@@ -225,7 +225,7 @@ FROM sessions
 """
 
 #: Opening-hour summary per session.
-FIRST_HOUR_SUMMARY_SQL = _WITH_SESSIONS + """
+FIRST_HOUR_SUMMARY_SQL = WITH_SESSIONS + """
 SELECT feed, symbol, trade_date, hour_start,
        (hour_start AT TIME ZONE 'UTC') AT TIME ZONE 'America/Chicago' AS hour_start_local,
        hour_open, hour_high, hour_low, hour_close, round(hour_high - hour_open, 3) AS high_minus_open,
@@ -234,14 +234,14 @@ FROM sessions WHERE hour_bars > 0
 """
 
 #: Sessions beside their opening hour.
-SESSION_WITH_FIRST_HOUR_SQL = _WITH_SESSIONS + """
+SESSION_WITH_FIRST_HOUR_SQL = WITH_SESSIONS + """
 SELECT feed, symbol, trade_date, day_open, day_high, day_low, day_close, hour_open, hour_high,
        hour_low, hour_close, round(hour_open - hour_close, 3) AS first_open_minus_close
 FROM sessions
 """
 
 #: Opening hour against the whole day.
-FIRST_HOUR_VS_SESSION_SQL = _WITH_SESSIONS + """
+FIRST_HOUR_VS_SESSION_SQL = WITH_SESSIONS + """
 SELECT feed, symbol, trade_date, round(day_high - hour_open, 3) AS day_high_minus_hour_open,
        round(hour_open - day_low, 3) AS hour_open_minus_day_low,
        round(hour_open - hour_close, 3) AS hour_open_minus_close
@@ -249,14 +249,14 @@ FROM sessions WHERE hour_bars > 0
 """
 
 #: Previous session present in the data.
-PREVIOUS_SESSION_SQL = _WITH_SESSIONS + """
+PREVIOUS_SESSION_SQL = WITH_SESSIONS + """
 SELECT feed, symbol, trade_date, day_open, day_high, day_low, day_close, prev_trade_date,
        prev_open, prev_high, prev_low, prev_close
 FROM prev
 """
 
 #: Opening hour against the previous session.
-FIRST_HOUR_WITH_PREVIOUS_SQL = _WITH_SESSIONS + """
+FIRST_HOUR_WITH_PREVIOUS_SQL = WITH_SESSIONS + """
 SELECT feed, symbol, trade_date, hour_open, hour_close, prev_high, prev_low, prev_close,
        round(hour_open - prev_close, 3) AS hour_open_minus_prev_close,
        round(prev_high - hour_open, 3) AS prev_high_minus_hour_open,
@@ -294,7 +294,7 @@ FROM bars GROUP BY ALL
 """
 
 #: Session move and the previous session's.
-PREVIOUS_DAY_DELTA_SQL = _WITH_SESSIONS + """
+PREVIOUS_DAY_DELTA_SQL = WITH_SESSIONS + """
 SELECT feed, symbol, trade_date, round(day_close - day_open, 3) AS delta, prev_trade_date,
        round(prev_close - prev_open, 3) AS prev_delta
 FROM prev
@@ -306,7 +306,7 @@ SELECT feed, symbol, trade_date, avg(close - open) AS avg_delta, count(*) AS bar
 """
 
 #: Pivot levels from session OHLC.
-SESSION_PIVOT_LEVELS_SQL = _WITH_SESSIONS + """
+SESSION_PIVOT_LEVELS_SQL = WITH_SESSIONS + """
 SELECT feed, symbol, trade_date, day_close, pp, (day_open + day_high + day_low + day_close) / 4 AS p,
   2 * pp - day_low AS r1, pp + day_high - day_low AS r2, day_high + 2 * (pp - day_low) AS r3,
   day_high + 3 * (pp - day_low) AS r4, day_high + 4 * (pp - day_low) AS r5,
