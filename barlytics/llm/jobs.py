@@ -26,20 +26,36 @@ LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
 #: Rows with this remainder of their id's checksum are held out from learning.
 FOLDS, HELD_OUT = 4, 2
 TOXIC_FROM = 0.3
+#: Labelled documents that a classifier learns from at most: few enough to send their ids to every task.
+LEARN_FROM = 50_000
 
 
 def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT, F.lit(False))
 
 
+def learning_sample(labels: DataFrame) -> DataFrame:
+    """An even sample of about ``LEARN_FROM`` rows of ``labels``, or all if there are fewer.
+
+    ``labels`` has one row per doc_id.  The sample goes to every task, so that no text moves to meet its label.
+    """
+    share = min(1.0, LEARN_FROM / max(labels.count(), 1))
+    return F.broadcast(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(share * 1_000_000)))
+
+
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> tuple:
-    """Character model of ``docs`` and toxic features of those with a label."""
+    """Character model of ``docs`` and toxic features of those with a label; of several labels the highest counts."""
     letters = toxicity.learn_letters(docs)
-    known = labels.select("doc_id", F.col("toxic").alias("_toxic")).where(~held_out())
+    known = learning_sample(labels.where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("_toxic")))
     labelled = docs.select("doc_id", "text").join(known, "doc_id")
     return letters, toxicity.learn_toxicity(labelled, letters, label_col="_toxic")
 
 
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents that ``labels`` lists, or an even sample of them."""
+    return docs.join(learning_sample(labels.select("doc_id").distinct()), "doc_id", "left_semi")
+
+
 def score_toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, from labels outside the held-out fold."""
     docs = read_table(spark, folder, "documents")
@@ -113,7 +129,7 @@ def filter_page_urls(spark: SparkSession, folder: str) -> DataFrame:
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Rates that bring the documents to target shares by language, learned from the labelled ones."""
     docs = read_table(spark, folder, "documents")
-    labelled = docs.join(read_table(spark, folder, "labels").select("doc_id"), "doc_id", "left_semi")
+    labelled = labelled_documents(docs, read_table(spark, folder, "labels"))
     return mixing.mix_to_weights(docs, labelled, LANGUAGE_WEIGHTS, domain_col="lang")
 
 

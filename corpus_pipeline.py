@@ -45,7 +45,7 @@ def mask_live_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def weigh_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents with ``copies``: how often to read each for the target shares of languages."""
-    labelled = docs.join(read_table(spark, folder, "labels").select("doc_id").distinct(), "doc_id", "left_semi")
+    labelled = jobs.labelled_documents(docs, read_table(spark, folder, "labels"))
     mixed = mixing.mix_to_weights(docs, labelled, jobs.LANGUAGE_WEIGHTS, domain_col="lang")
     rates = mixed.groupBy(F.col("doc_id").alias("_id")).agg(F.max("rate").alias("rate"), F.max("copies").alias("copies"))
     return docs.join(rates, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
