@@ -95,9 +95,12 @@ def refresh_forecasts(batch: DataFrame, batch_id: int, clean: str, quarantine: s
         return
     bars = spark.read.parquet(clean)
     newest = bars.agg(F.max("time")).first()[0].astimezone(dt.timezone.utc).replace(tzinfo=None)
-    forecast = cm.cascade_forecast(bars, newest, preset).forecast
+    cascade = cm.cascade_forecast(bars, newest, preset)
     cols = ["feed", "symbol", "time", "time_local", "yhat", "yhat_lower", "yhat_upper", "y"]
-    keyed_append(cm.current_hour(forecast.select(*cols), newest), published, ["feed", "symbol", "time"])
+    try:
+        keyed_append(cm.current_hour(cascade.forecast.select(*cols), newest), published, ["feed", "symbol", "time"])
+    finally:
+        cascade.release()
 
 
 def stream_forecasts(spark: SparkSession, source_dir: str, out_dir: str | None = None,
