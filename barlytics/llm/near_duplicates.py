@@ -7,9 +7,10 @@ The earliest point in each register is the signature: two texts agree in a regis
 with the probability of their weighted Jaccard similarity.  Texts that agree in a band
 of registers are compared in full.
 
-Within a band, texts are compared with few representatives first.  Texts that stay
-apart from others in their band meet more representatives in each further round, until
-every pair that could still join two classes has been compared.
+Within a band, texts meet few representatives first.  Texts that stay apart from others
+in their band meet more representatives in each further round, until every pair that
+could still join two classes has met.  Pairs whose sketches differ too much for a link
+are left out before any text is fetched.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ SHINGLE = 5
 SIMILAR = 0.8
 BANDS, ROWS = 20, 5
 REGISTERS = BANDS * ROWS
+#: Bins of a sketch, and texts of a band whose sketches are compared at once.
+BINS = BLOCK = 256
 #: Growth of the number of representatives from round to round.
-WIDEN = 8
+WIDEN = 16
 
 
 def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,17 +91,63 @@ def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, n_texts
     return times
 
 
+def sketches(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, n_texts: int) -> np.ndarray:
+    """A byte for the smallest hash in each of ``BINS`` bins of each text, 0 for an empty bin.
+
+    Every copy of a shingle has a hash of its own.
+    """
+    copy = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    h = mix(mix(np.repeat(shingle, count)) + copy.astype(np.uint64))
+    least = np.full(n_texts * BINS, 2**64 - 1, np.uint64)
+    np.minimum.at(least, np.repeat(text, count) * BINS + (h % np.uint64(BINS)).astype(np.int64), h)
+    codes = np.where(least < 2**64 - 1, mix(least) % np.uint64(255) + np.uint64(1), np.uint64(0))
+    return codes.astype(np.uint8).reshape(n_texts, BINS)
+
+
+def may_link(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which sketches of ``a`` differ from which of ``b`` by no more than similar texts do.
+
+    Of the bins that either text fills, the share that differs estimates 1 - similarity;
+    the limit lies four standard deviations above.  Hashes that have a bin of their own
+    add no chance, so short texts are told apart almost exactly.
+    """
+    differ = (a[:, None] != b[None]).sum(axis=2)
+    filled = ((a[:, None] | b[None]) != 0).sum(axis=2)
+    hashes = -BINS * np.log1p(-np.minimum(filled, BINS - 0.5) / BINS)
+    chance = SIMILAR * (1 - SIMILAR) * filled * (1 - filled / np.maximum(hashes, filled + 1e-9))
+    return differ <= (1 - SIMILAR) * filled + 4 * np.sqrt(chance) + 1
+
+
+def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs of texts that may link, from blocks of texts that share a band."""
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            a, b = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, BINS) for s in (row.sketch_a, row.sketch_b))
+            i, j = np.nonzero(may_link(a, b) & (row.root_a[:, None] != row.root_b[None]))
+            a, b = row.node_a[i], row.node_b[j]
+            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
+def _blocks(ranked: DataFrame, side: str) -> DataFrame:
+    """Texts of each band in groups of at most ``BLOCK``."""
+    blocks = ranked.groupBy("band", F.floor((F.col("_rank") - 1) / BLOCK).alias("_block")).agg(
+        F.collect_list(F.struct("node", "root", "sketch")).alias("_texts"))
+    return blocks.select("band", *[F.col(f"_texts.{c}").alias(f"{c}_{side}") for c in ("node", "root", "sketch")])
+
+
 def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for first, texts in chunks(batch["text"].tolist()):
-            times = signatures(*shingles(texts), len(texts))
+            counted = shingles(texts)
+            times = signatures(*counted, len(texts))
             codes = times.view(np.uint64).reshape(len(texts), BANDS, ROWS)
             band = np.arange(BANDS, dtype=np.uint64)[None, :].repeat(len(texts), 0)
             for k in range(ROWS):
                 band = mix(band + codes[:, :, k])
             some = np.isfinite(times[:, 0])
             yield pd.DataFrame({"node": batch["node"].to_numpy()[first:first + len(texts)],
-                                "bands": [list(b) if ok else [] for b, ok in zip(band.view(np.int64), some)]})
+                                "bands": [list(b) if ok else [] for b, ok in zip(band.view(np.int64), some)],
+                                "sketch": [s.tobytes() for s in sketches(*counted, len(texts))]})
 
 
 def similarities(left: list[str], right: list[str]) -> np.ndarray:
@@ -132,40 +181,45 @@ def near_duplicate_classes(docs: DataFrame, text_col: str = "text", id_col: str
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("_id"), text.alias("text"), F.xxhash64(text).alias("node"))
-    banded = stored(rows.select("node", "text").mapInPandas(_bands, "node long, bands array<long>"), "bands")
+    banded = stored(rows.select("node", "text").mapInPandas(_bands, "node long, bands array<long>, sketch binary"), "bands")
     members = banded.select("node", F.explode("bands").alias("band")).distinct()
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(shared, "band"), "shared-bands")
     # A text that many others vary has the most company, so it makes the best representative.
     company = members.groupBy("node").agg(F.sum("n").alias("company"))
     members = stored(members.select("band", "node").join(company, "node"), "band-members")
-    texts = stored(rows.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "texts")
-    labels = members.select("node").distinct().withColumn("root", F.col("node"))
-    tested, wide = None, 1
+    nodes = members.select("node").distinct()
+    texts = stored(rows.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "texts")
+    sketched = stored(banded.select("node", "sketch").join(nodes, "node", "left_semi").dropDuplicates(["node"]), "sketches")
+    labels = nodes.withColumn("root", F.col("node"))
+    tested, wide = None, 0
     while True:
         placed = members.join(labels, "node")
-        open_bands = placed.groupBy("band").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where("_low < _high").select("band")
-        placed = placed.join(open_bands, "band")
+        open_bands = stored(placed.groupBy("band").agg(F.min("root").alias("_low"), F.max("root").alias("_high"), F.count("*").alias("n"))
+                            .where("_low < _high").select("band", "n"), "open-bands")
+        widest = open_bands.agg(F.max("n")).first()[0]
+        if widest is None or widest <= wide:
+            break
+        wide = max(1, wide * WIDEN)
+        placed = placed.join(open_bands.select("band"), "band").join(sketched, "node")
         # The same order in every band, so that a group of copies has few representatives.
         first = Window.partitionBy("band").orderBy(F.desc("company"), "node")
-        chosen = placed.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= wide).select(
-            "band", F.col("node").alias("_other"), F.col("root").alias("_root"))
-        pairs = placed.join(chosen, "band").where("root <> _root").select(
-            F.least("node", "_other").alias("a"), F.greatest("node", "_other").alias("b")).distinct()
+        ranked = placed.withColumn("_rank", F.row_number().over(first))
+        blocks = _blocks(ranked, "a").join(_blocks(ranked.where(F.col("_rank") <= wide), "b"), "band").drop("band")
+        pairs = blocks.mapInPandas(_meet, "a long, b long").distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
-        if pairs.isEmpty():
-            break
         tested = pairs if tested is None else tested.union(pairs)
         both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
         links = stored(both.mapInPandas(_compare, "a long, b long"), "links")
+        if links.isEmpty():
+            continue
         links = (links.join(labels.select(F.col("node").alias("a"), F.col("root").alias("_a")), "a")
                  .join(labels.select(F.col("node").alias("b"), F.col("root").alias("_b")), "b").select(F.col("_a").alias("a"), F.col("_b").alias("b")))
         merged = connected_components(links).select(F.col("node").alias("root"), F.col("root").alias("_to"))
         labels = stored(labels.join(merged, "root", "left").select("node", F.coalesce("_to", "root").alias("root")), "labels")
-        wide *= WIDEN
     placed = rows.select("_id", "node").join(labels, "node", "left").select("_id", "node", F.coalesce("root", "node").alias("root"))
     placed = stored(placed, "classes")
     classes = placed.groupBy("root", "node").agg(F.min("_id").alias("_id")).groupBy("root").agg(

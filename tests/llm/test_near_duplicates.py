@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from barlytics.llm.near_duplicates import near_duplicate_classes, shingles, signatures, similarities
+from barlytics.llm.near_duplicates import may_link, near_duplicate_classes, shingles, signatures, similarities, sketches
 
 
 def overlap(a, b):
@@ -39,6 +39,25 @@ def test_signatures_agree_as_often_as_texts_overlap():
     assert abs(np.mean(errors)) < 0.015 and np.std(errors) < 0.06
 
 
+def test_sketches_keep_every_link_and_tell_others_apart():
+    rng = np.random.default_rng(7)
+    links = others = kept = 0
+    for n in (1, 12, 60, 300, 3000):
+        for _ in range(60):
+            a = words(rng, n) + ["same"] * int(rng.integers(0, 20))
+            b = list(a)
+            for at in rng.integers(0, len(b), rng.integers(0, max(len(b) // 8, 2))):
+                b[at] = "edit"
+            pair = [" ".join(a), " ".join(b)]
+            left, right = sketches(*shingles([t.encode() for t in pair]), 2)
+            near, exact = may_link(left[None], right[None])[0, 0], overlap(*pair)
+            links += exact >= 0.8
+            assert near or exact < 0.8
+            others += exact < 0.6
+            kept += near and exact < 0.6
+    assert links > 50 and others > 50 and kept < others / 10
+
+
 def test_classes(spark):
     rng = np.random.default_rng(6)
     texts = []
