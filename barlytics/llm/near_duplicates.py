@@ -119,20 +119,26 @@ def may_link(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of texts that may link, from blocks of texts that share a band."""
+    """Pairs of texts that may link, from blocks of texts that share a band.
+
+    Only the first band that two texts share gives their pair.
+    """
     for batch in batches:
         for row in batch.itertuples(index=False):
             a, b = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, BINS) for s in (row.sketch_a, row.sketch_b))
             i, j = np.nonzero(may_link(a, b) & (row.root_a[:, None] != row.root_b[None]))
-            a, b = row.node_a[i], row.node_b[j]
+            a, b = (np.frombuffer(b"".join(k), np.int64).reshape(-1, BANDS) for k in (row.keys_a, row.keys_b))
+            shared = a[i] == b[j]
+            here = a[i, shared.argmax(axis=1)] == row.band
+            a, b = row.node_a[i[here]], row.node_b[j[here]]
             yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
 def _blocks(ranked: DataFrame, side: str) -> DataFrame:
     """Texts of each band in groups of at most ``BLOCK``."""
     blocks = ranked.groupBy("band", F.floor((F.col("_rank") - 1) / BLOCK).alias("_block")).agg(
-        F.collect_list(F.struct("node", "root", "sketch")).alias("_texts"))
-    return blocks.select("band", *[F.col(f"_texts.{c}").alias(f"{c}_{side}") for c in ("node", "root", "sketch")])
+        F.collect_list(F.struct("node", "root", "sketch", "keys")).alias("_texts"))
+    return blocks.select("band", *[F.col(f"_texts.{c}").alias(f"{c}_{side}") for c in ("node", "root", "sketch", "keys")])
 
 
 def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,6 +153,7 @@ def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             some = np.isfinite(times[:, 0])
             yield pd.DataFrame({"node": batch["node"].to_numpy()[first:first + len(texts)],
                                 "bands": [list(b) if ok else [] for b, ok in zip(band.view(np.int64), some)],
+                                "keys": [b.tobytes() for b in band],
                                 "sketch": [s.tobytes() for s in sketches(*counted, len(texts))]})
 
 
@@ -181,7 +188,7 @@ def near_duplicate_classes(docs: DataFrame, text_col: str = "text", id_col: str
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("_id"), text.alias("text"), F.xxhash64(text).alias("node"))
-    banded = stored(rows.select("node", "text").mapInPandas(_bands, "node long, bands array<long>, sketch binary"), "bands")
+    banded = stored(rows.select("node", "text").mapInPandas(_bands, "node long, bands array<long>, keys binary, sketch binary"), "bands")
     members = banded.select("node", F.explode("bands").alias("band")).distinct()
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(shared, "band"), "shared-bands")
@@ -190,7 +197,7 @@ def near_duplicate_classes(docs: DataFrame, text_col: str = "text", id_col: str
     members = stored(members.select("band", "node").join(company, "node"), "band-members")
     nodes = members.select("node").distinct()
     texts = stored(rows.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "texts")
-    sketched = stored(banded.select("node", "sketch").join(nodes, "node", "left_semi").dropDuplicates(["node"]), "sketches")
+    sketched = stored(banded.select("node", "keys", "sketch").join(nodes, "node", "left_semi").dropDuplicates(["node"]), "sketches")
     labels = nodes.withColumn("root", F.col("node"))
     tested, wide = None, 0
     while True:
@@ -205,7 +212,7 @@ def near_duplicate_classes(docs: DataFrame, text_col: str = "text", id_col: str
         # The same order in every band, so that a group of copies has few representatives.
         first = Window.partitionBy("band").orderBy(F.desc("company"), "node")
         ranked = placed.withColumn("_rank", F.row_number().over(first))
-        blocks = _blocks(ranked, "a").join(_blocks(ranked.where(F.col("_rank") <= wide), "b"), "band").drop("band")
+        blocks = _blocks(ranked, "a").join(_blocks(ranked.where(F.col("_rank") <= wide), "b"), "band")
         pairs = blocks.mapInPandas(_meet, "a long, b long").distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
