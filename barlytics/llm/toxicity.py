@@ -1,10 +1,10 @@
 """Toxicity scores that see through disguised words.
 
 Words may be disguised by digits and signs for letters, by letters set apart, or by
-letters repeated.  Such places are read as lattices of possible letters, and the most
-likely reading under a character model of the corpus is restored.  A text is then
-scored by its words, disguised ones in their restored form, against words and word
-beginnings that labelled toxic texts have and clean ones lack.
+letters repeated.  Such places are read as lattices of possible letters and word
+boundaries, and the likeliest readings under a character model of the corpus are
+restored.  A text is then scored by its words and word beginnings, restored ones
+included: each has a weight from labelled texts, and the weights of a text add up.
 """
 
 from __future__ import annotations
@@ -32,6 +32,11 @@ DISGUISED = re.compile(rf"(?<![^\W_]){ANY}(?:{GAP}{ANY}){{2,}}(?![^\W_])|{ANY}*(
 #: What any disguise has, found faster than the whole of it.
 HINT = re.compile(rf"[a-z][{SIGNS}]|[{SIGNS}][a-z]|{THRICE}|(?<![^\W_]){ANY}{GAP}{ANY}{GAP}{ANY}(?![^\W_])")
 
+#: A gap, or a run of one letter or sign with or without gaps.
+RUN = re.compile(rf"([^ .\-_*])(?:{GAP}?\1)*|{GAP}")
+#: Readings of a disguised place that count; the character model alone can't tell "a loser" from "a los er".
+READINGS = 8
+
 #: Codes of the character model: 0 for all but a to z.
 CODES = np.zeros(256, np.int64)
 CODES[97:123] = np.arange(1, 27)
@@ -65,36 +70,46 @@ def learn_letters(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return np.log(total / total.sum(axis=2, keepdims=True))
 
 
-def restore(word: str, model: np.ndarray) -> str:
-    """The most likely reading of a disguised word (Viterbi over its letter lattice).
+def _options(run: re.Match) -> list[str]:
+    """What a gap, or a run of one letter or sign, may stand for; a blank is a word boundary."""
+    if run[1] is None:
+        return ["", " "]
+    count, signs = run[0].count(run[1]), STAND_INS.get(run[1])
+    options = [letter * n for letter in signs or run[1] for n in ((1, 2) if count > 1 else (1,))]
+    if len(run[0]) > count:
+        options += [f"{letter} {letter}" for letter in signs or run[1]]
+    return options + [" "] if signs else options
+
+
+def restore(word: str, model: np.ndarray) -> list[str]:
+    """The ``READINGS`` likeliest readings of a disguised place, best first (Viterbi over its lattice).
 
-    Runs of one letter are read as one or two of it; signs as one of their letters,
-    or as a gap at a cost.
+    Runs of one letter are read as one or two of it, signs as one of their letters or as
+    a word boundary, and gaps as nothing or as a word boundary.
     """
-    word = re.sub(r"[ .\-_*]", "", word)
-    slots = []
-    for run in re.finditer(r"(.)\1*", word):
-        options = STAND_INS.get(run[1], run[1])
-        slots.append([o * n for o in options for n in ((1, 2) if len(run[0]) > 1 else (1,))])
-    best = {(0, 0): (0.0, "")}
-    for options in slots:
-        following: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in best.items():
-            for option in options:
-                x, y, value = a, b, score
+    best = {(0, 0): [(0.0, "")]}
+    for run in RUN.finditer(word):
+        following: dict[tuple[int, int], list[tuple[float, str]]] = {}
+        for (a, b), held in best.items():
+            for option in _options(run):
+                x, y, value = a, b, 0.0
+                option = "" if option == " " and b == 0 else option
                 for letter in option:
                     c = ord(letter) - 96 if "a" <= letter <= "z" else 0
                     value += model[x, y, c]
                     x, y = y, c
-                if (x, y) not in following or following[x, y][0] < value:
-                    following[x, y] = (value, text + option)
-        best = following
-    return max((s + model[a, b, 0], t) for (a, b), (s, t) in best.items())[1]
+                following.setdefault((x, y), []).extend((score + value, text + option) for score, text in held)
+        best = {state: sorted(set(held), reverse=True)[:READINGS] for state, held in following.items()}
+    ended: dict[str, float] = {}
+    for (a, b), held in best.items():
+        for score, text in held:
+            ended[text.strip()] = max(ended.get(text.strip(), -np.inf), score + (model[a, b, 0] if b else 0.0))
+    return sorted(ended, key=lambda text: -ended[text])[:READINGS]
 
 
 def features(texts: list[str | None], model: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index of the text and feature bucket, each pair once, for consecutive texts."""
-    read = lru_cache(100_000)(lambda word: restore(word, model))
+    read = lru_cache(100_000)(lambda word: " ".join(restore(word, model)))
 
     def restored(text: str | None) -> str:
         small = text.lower() if isinstance(text, str) else ""

@@ -47,6 +47,15 @@ def test_disguised_words_score_like_plain_ones(spark, documents, disguised):
     assert score[1] > 0.5 and score[2] == 0
 
 
+@pytest.mark.parametrize(("text", "word"), [("you are a l o s e r", "loser"), ("such 5cum! here", "scum"), ("a 1.0.s.3.r!", "loser")])
+def test_word_boundaries_in_disguised_places(spark, documents, text, word):
+    # Made-up insults, each in some texts of the corpus.
+    plain = spark.createDataFrame([(f"what a {word} you are",)] * 50, "text string")
+    letters = toxicity.learn_letters(documents.select("text").union(plain))
+    read = " ".join(" ".join(toxicity.restore(m[0], letters)) for m in toxicity.DISGUISED.finditer(text))
+    assert word in read.split()
+
+
 def test_mix_meets_targets(spark, sf001, odd_docs):
     rows = jobs.mix_documents(spark, sf001).toPandas()
     tokens = np.stack(rows["shares"]) * (rows["rate"] * rows["n_tokens"]).to_numpy()[:, None]
