@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -44,10 +45,22 @@ SIZE = 27
 #: Bytes of the word beginnings that count as features, besides whole words.
 BEGINNINGS = (4, 5, 6)
 BUCKETS = 1 << 24
-#: Least share of toxic texts among those with a feature.
-PURITY = 0.95
-#: Least share of the toxic texts that has a feature; rarer ones often come from copies of one text.
-SUPPORT = 0.02
+#: Least log-likelihood ratio between toxic and clean texts for a feature to count: chance alone gives one feature in 16,000 as much.
+TELLING = 8.0
+
+
+class Marks(NamedTuple):
+    """Features that tell toxic from clean texts, ascending, each with its log ratio of shares.
+
+    The log-odds that a text is toxic are ``start`` and ``slope`` times the sum of its ratios.
+    """
+
+    features: np.ndarray
+    weights: np.ndarray
+    slope: float
+    start: float
+    #: Share of toxic texts among the labelled ones.
+    base: float
 
 
 def _letters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -121,61 +134,101 @@ def features(texts: list[str | None], model: np.ndarray) -> Iterator[tuple[np.nd
         words = Words(*joined(group))
         found = [words.hashes() >> np.uint64(40)]
         for n in BEGINNINGS:
-            long = words.end - words.begin > n
-            found.append(np.where(long, words.hashes(n) + np.uint64(n << 50), words.hashes()) >> np.uint64(40))
+            found.append((words.hashes(n) + np.uint64(n << 50)) >> np.uint64(40))
         pairs = np.unique(np.concatenate([(words.text.astype(np.int64) << 24) | f.astype(np.int64) for f in found]))
         yield offset + (pairs >> 24), pairs & (BUCKETS - 1)
 
 
-def learn_toxicity(labelled: DataFrame, letters: np.ndarray, text_col: str = "text", label_col: str = "toxic") -> pd.DataFrame:
-    """Features that mark toxic texts, with the share of toxic texts among those that have each.
+def found_among(known: np.ndarray, text: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those pairs of text and feature whose feature is ``known``, the feature as its place there."""
+    at = np.searchsorted(known, feature)
+    hit = np.append(known, -1)[at] == feature
+    return text[hit], at[hit]
+
+
+def log_share(count: np.ndarray, total: int) -> np.ndarray:
+    return np.log((np.maximum(count, 0) + 0.5) / (total + 1))
+
+
+def calibrate(total: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Slope and start of the log-odds of ``toxic`` along ``total`` (logistic regression by Newton's method)."""
+    rows = np.stack([total, np.ones_like(total)], axis=1)
+    line = np.array([0.0, np.log(toxic.mean() / (1 - toxic.mean()))])
+    for _ in range(100):
+        chance = 1 / (1 + np.exp(-np.clip(rows @ line, -500, 500)))
+        bend = rows.T @ (rows * (chance * (1 - chance))[:, None]) + 0.001 * np.eye(2)
+        step = np.linalg.solve(bend, rows.T @ (toxic - chance) - 0.001 * line)
+        line = line + step / max(1.0, np.abs(step).max())
+        if np.abs(step).max() < 1e-6:
+            break
+    return max(float(line[0]), 0.0), float(line[1])
 
-    A feature counts if chance alone would hardly give any feature its share: its
-    log-likelihood ratio exceeds the logarithm of the number of features.
+
+def learn_toxicity(labelled: DataFrame, letters: np.ndarray, text_col: str = "text", label_col: str = "toxic") -> Marks:
+    """Weights of all features whose share of toxic texts chance would hardly give, for either class.
+
+    What a sum of weights means is learned from the labelled texts, each summed as if it
+    had not been counted itself.  Rows without a label or a word teach nothing.
     """
-    spark = labelled.sparkSession
-    shared = spark.sparkContext.broadcast(letters)
+    shared = labelled.sparkSession.sparkContext.broadcast(letters)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             toxic = batch["toxic"].to_numpy(bool)
-            parts = [(f, toxic[t]) for t, f in features(batch["text"].tolist(), shared.value)]
-            found = pd.DataFrame({"feature": np.concatenate([p[0] for p in parts]), "toxic": np.concatenate([p[1] for p in parts])})
-            sums = found.groupby("feature")["toxic"].agg(["sum", "size"]).reset_index()
-            yield sums.rename(columns={"sum": "toxic", "size": "n"}).astype("int64")
+            for text, feature in features(batch["text"].tolist(), shared.value):
+                first = np.flatnonzero(np.diff(text, prepend=-1))
+                yield pd.DataFrame({"toxic": toxic[text[first]], "features": np.split(feature.astype(np.int32), first[1:]) if len(first) else []})
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            feature, place = np.unique(np.concatenate(batch["features"].tolist()), return_inverse=True)
+            toxic = np.repeat(batch["toxic"].to_numpy(bool), batch["features"].map(len))
+            yield pd.DataFrame({"feature": feature.astype(np.int64), "toxic": np.bincount(place[toxic], minlength=len(feature)), "n": np.bincount(place)})
 
     rows = labelled.select(F.col(text_col).alias("text"), (F.col(label_col) == 1).alias("toxic")).where("toxic is not null")
-    totals = rows.agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("n")).first()
+    found = stored(rows.mapInPandas(find, "toxic boolean, features array<int>"), "toxic-features")
+    totals = found.agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("n")).first()
+    none = Marks(np.zeros(0, np.int64), np.zeros(0), 0.0, 0.0, 0.0)
     if not totals.toxic or totals.toxic == totals.n:
-        return pd.DataFrame({"feature": np.zeros(0, np.int64), "share": np.zeros(0)})
+        return none
     base = totals.toxic / totals.n
-    counts = (rows.mapInPandas(count, "feature long, toxic long, n long").groupBy("feature")
+    counts = (found.mapInPandas(count, "feature long, toxic long, n long").groupBy("feature")
               .agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")))
     share = F.col("toxic") / F.col("n")
-    ratio = F.col("toxic") * F.log(share / base) + F.when(share < 1, (F.col("n") - F.col("toxic")) * F.log((1 - share) / (1 - base))).otherwise(0.0)
-    counts = stored(counts, "toxic-features")
-    enough = float(np.log(max(counts.count(), 1)))
-    marked = counts.where((F.col("toxic") >= max(2, SUPPORT * totals.toxic)) & (share >= PURITY)).where(ratio > enough)
-    return marked.select("feature", ((F.col("toxic") + base) / (F.col("n") + 1)).alias("share")).toPandas()
+    ratio = (F.when(share > 0, F.col("toxic") * F.log(share / base)).otherwise(0.0)
+             + F.when(share < 1, (F.col("n") - F.col("toxic")) * F.log((1 - share) / (1 - base))).otherwise(0.0))
+    told = counts.where(ratio > TELLING).toPandas().sort_values("feature")
+    if told.empty:
+        return none
+    known, dirty, clean = told["feature"].to_numpy(np.int64), told["toxic"].to_numpy(np.int64), (told["n"] - told["toxic"]).to_numpy(np.int64)
+    n_dirty, n_clean = totals.toxic, totals.n - totals.toxic
+    weights = log_share(dirty, n_dirty) - log_share(clean, n_clean)
+    # The same without one toxic text that has the feature, and without one clean text.
+    others = np.stack([log_share(dirty, n_dirty) - log_share(clean - 1, n_clean - 1), log_share(dirty - 1, n_dirty - 1) - log_share(clean, n_clean)])
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sums = [others[int(toxic), found_among(known, f, f)[1]].sum() for toxic, f in zip(batch["toxic"], batch["features"])]
+            yield pd.DataFrame({"toxic": batch["toxic"].astype(float), "total": sums})
+
+    sums = found.mapInPandas(add_up, "toxic double, total double").toPandas()
+    return Marks(known, weights, *calibrate(sums["total"].to_numpy(), sums["toxic"].to_numpy()), base)
 
 
-def toxicity_score(text: Column, letters: np.ndarray, marks: pd.DataFrame) -> Column:
-    """Score of a text, 0 to 1: the share of its most toxic feature, a little raised by others.
+def toxicity_score(text: Column, letters: np.ndarray, marks: Marks) -> Column:
+    """Score of a text, 0 to 1: how far its features raise the chance that it is toxic above that of any labelled text.
 
-    Null and empty texts score 0.
+    Texts without such features score 0, and so do null and empty texts.
     """
-    marks = marks.sort_values("feature")
-    known, share = marks["feature"].to_numpy(np.int64), marks["share"].to_numpy(float)
 
     @F.pandas_udf("double")
     def score_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            score, count = np.zeros(len(batch)), np.zeros(len(batch))
-            for text, feature in features(batch.tolist(), letters) if len(known) else ():
-                at = np.minimum(np.searchsorted(known, feature), len(known) - 1)
-                hit = known[at] == feature
-                np.maximum.at(score, text[hit], share[at[hit]])
-                np.add.at(count, text[hit], 1)
-            yield pd.Series(score * (1 - 0.05 / (1 + count)))
+            total = np.zeros(len(batch))
+            for text, feature in features(batch.tolist(), letters) if len(marks.features) else ():
+                text, mark = found_among(marks.features, text, feature)
+                total += np.bincount(text, marks.weights[mark], len(batch))
+            chance = 1 / (1 + np.exp(-marks.slope * np.maximum(total, 0) - marks.start))
+            yield pd.Series(np.where(total > 0, np.maximum(0.0, (chance - marks.base) / (1 - marks.base)), 0.0))
 
     return score_texts(text)

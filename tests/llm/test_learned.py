@@ -56,6 +56,17 @@ def test_word_boundaries_in_disguised_places(spark, documents, text, word):
     assert word in read.split()
 
 
+def test_weak_signs_add_up(spark, documents):
+    # Made-up labels: toxic texts have three of four words that clean ones have one of.
+    words = ["gloomy", "bitter", "rotten", "wicked"]
+    rows = [(" ".join(["plain talk", *(w for k, w in enumerate(words) if (k == i % 4) != (i % 3 == 0))]), int(i % 3 == 0)) for i in range(600)]
+    letters = toxicity.learn_letters(documents)
+    marks = toxicity.learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"), letters)
+    new = spark.createDataFrame([("so gloomy bitter rotten",), ("so gloomy",)], "text string")
+    score = [r.score for r in new.select(toxicity.toxicity_score(F.col("text"), letters, marks).alias("score")).collect()]
+    assert score[0] > 0.5 and score[1] < 0.1
+
+
 def test_mix_meets_targets(spark, sf001, odd_docs):
     rows = jobs.mix_documents(spark, sf001).toPandas()
     tokens = np.stack(rows["shares"]) * (rows["rate"] * rows["n_tokens"]).to_numpy()[:, None]
