@@ -4,7 +4,9 @@ Each string of ``LENGTH`` bytes has an anchor: the place within it whose short b
 string has the smallest hash.  Equal strings have equal anchors at equal distances, so
 only places around anchors that occur again need a look, and sorting them by anchor
 brings all equal strings into one task.  There the strings are compared by hashes of
-their full length.  Equal texts are handled as one text that is repeated as a whole.
+their full length.  Anchors with many places, such as those in a licence text, would be
+too much for one task: there equal surroundings are counted first, and then the strings
+of the different ones.  Equal texts are handled as one text that is repeated as a whole.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ LENGTH = 200
 #: Bytes that an anchor's hash covers.
 GRAM = 32
 WINDOW = LENGTH - GRAM + 1
+#: Places of one anchor that are looked at together in one task at most.
+TOGETHER = 2000
 
 
 def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -110,6 +114,45 @@ def _match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield matched(pd.concat(waiting))
 
 
+def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every string of ``LENGTH`` bytes around an anchor, as a hash."""
+    for batch in batches:
+        hashes = [string_hashes(np.frombuffer(around, np.uint8), LENGTH).view(np.int64) for around in batch["around"]]
+        sizes = [len(h) for h in hashes]
+        yield pd.DataFrame({name: np.repeat(batch[name].to_numpy(), sizes) for name in ("anchor", "kind", "times")}
+                           | {"start": np.concatenate([np.arange(n) for n in sizes]), "string": np.concatenate(hashes)})
+
+
+def anchor_runs(rows: DataFrame) -> DataFrame:
+    """For each node, runs of strings whose anchor occurs again: ``few`` at up to ``TOGETHER`` places, and ``many``."""
+    found = stored(rows.mapInPandas(_find_anchors, "anchor long, node long, first long, last long")
+                   .dropDuplicates(["anchor", "node", "first"]), "anchors")
+    again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", (F.col("n") > TOGETHER).alias("often"))
+    run = F.struct("anchor", "first", "last")
+    return stored(found.join(again, "anchor").groupBy("node").agg(
+        F.collect_list(F.when(~F.col("often"), run)).alias("few"), F.collect_list(F.when(F.col("often"), run)).alias("many")), "anchor-runs")
+
+
+def surroundings(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The bytes around the anchor of each of ``runs``, once for equal texts."""
+    texts = rows.join(runs.select("node"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+    return texts.join(runs, "node").select("node", "text", "runs").mapInPandas(_cut, "anchor long, node long, first long, around binary")
+
+
+def count_strings(places: DataFrame) -> DataFrame:
+    """Repeated starts at anchors with any number of places, by sums that no single task has to hold.
+
+    All strings around an anchor overlap, so the first and last repeated one tell which bytes go.
+    """
+    places = stored(places.withColumn("kind", F.xxhash64("around")), "crowded-anchors")
+    kinds = places.groupBy("anchor", "kind", "around").agg(F.count("*").alias("times"))
+    strings = stored(kinds.mapInPandas(_strings, "anchor long, kind long, times long, start long, string long"), "crowded-strings")
+    again = strings.groupBy("anchor", "string").agg(F.sum("times").alias("n")).where("n > 1").select("anchor", "string")
+    ends = strings.join(again, ["anchor", "string"]).groupBy("anchor", "kind").agg(F.min("start").alias("low"), F.max("start").alias("high"))
+    return places.drop("around").join(ends, ["anchor", "kind"]).select(
+        "node", (F.col("first") + F.col("low")).alias("first"), (F.col("first") + F.col("high")).alias("last"))
+
+
 REMAINS = T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("n_removed", T.LongType()),
                         T.StructField("n_spans", T.LongType()), T.StructField("kept", T.BinaryType())])
 
@@ -140,14 +183,11 @@ def remove_repeated_spans(docs: DataFrame, text_col: str = "text", keep: tuple[s
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(text.alias("text"), F.xxhash64(text).alias("node"))
-    found = stored(rows.mapInPandas(_find_anchors, "anchor long, node long, first long, last long")
-                   .dropDuplicates(["anchor", "node", "first"]), "anchors")
-    again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    runs = found.join(again, "anchor").groupBy("node").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
-    runs = stored(runs, "anchor-runs")
-    texts = rows.join(runs.select("node"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-    around = texts.join(runs, "node").select("node", "text", "runs").mapInPandas(_cut, "anchor long, node long, first long, around binary")
-    matches = around.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_match, "node long, first long, last long")
+    runs = anchor_runs(rows)
+    few, many = (runs.select("node", F.col(name).alias("runs")).where(F.size("runs") > 0) for name in ("few", "many"))
+    matches = surroundings(rows, few).repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_match, "node long, first long, last long")
+    if not many.isEmpty():
+        matches = matches.union(count_strings(surroundings(rows, many)))
     matches = matches.groupBy("node").agg(F.collect_list(F.struct("first", "last")).alias("found"))
     copies = rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node", F.lit(True).alias("copied"))
     marks = stored(matches.join(copies, "node", "full"), "repeated-runs")

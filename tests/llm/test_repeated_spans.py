@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from barlytics.llm import repeated_spans
 from barlytics.llm.repeated_spans import LENGTH, remove_repeated_spans
 
 
@@ -34,3 +37,16 @@ def test_odd_rows(spark, odd_docs):
     rows = [(100, base + "tail one"), (101, "head" + base[:260]), (102, base[100:299]), (103, base[:200]), (104, "é" * 150)]
     assert check(odd_docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))) > 0
     assert remove_repeated_spans(odd_docs.limit(0)).count() == 0
+
+
+def test_passage_in_many_texts(spark, documents, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "TOGETHER", 20)
+    # A made-up licence text, whole or in part, between texts of their own.
+    licence = " ".join(f"clause {i * i % 89} applies to part {i}" for i in range(25))
+    rows = [(1000 + i, f"{i * 7919} begins " * (i % 3) + licence[i % 5 * 40:] + f" ends {i * 104729}" * (i % 4)) for i in range(90)]
+    docs = documents.where("length(text) < 2000").orderBy("doc_id").limit(60).select("doc_id", "text").union(
+        spark.createDataFrame(rows, "doc_id long, text string"))
+    runs = repeated_spans.anchor_runs(docs.select("text", F.xxhash64("text").alias("node")))
+    together = runs.select(F.explode("few").alias("run")).groupBy("run.anchor").count().agg(F.max("count")).first()[0]
+    assert together <= 20 and runs.where("size(many) > 0").count() >= 80
+    assert check(docs) > 0
