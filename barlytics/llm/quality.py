@@ -19,6 +19,8 @@ from barlytics.llm.common import covered, let, positions, split_words
 #: Words are runs of anything but ASCII white space.
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS_OUT = r"[^#*$%&|<>]+"
+#: Words from which on a text's windows are compared by full hashes, which takes longer.
+LONG = 100_000
 
 
 def repeated_words(words: Column) -> Column:
@@ -31,9 +33,19 @@ def repeated_words(words: Column) -> Column:
             F.pmod(F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)), room) * n + i, zero)))
         return let(keys, lambda k: F.filter(k, lambda x, j: (F.get(k, j - 1) >= x - x % n) | (F.get(k, j + 1) < x - x % n + n)))
 
-    return let(words, lambda w: let(F.greatest(F.size(w), F.lit(1)).cast("long"), lambda n: let(
-        F.call_function("div", F.lit(2**63 - 1), n) - 1, lambda room: covered(
-            F.sort_array(F.transform(starts(w, n, room), lambda x: F.coalesce(x % n, zero))), 3))))
+    def places(w: Column, n: Column) -> Column:
+        return let(F.call_function("div", F.lit(2**63 - 1), n) - 1, lambda room: F.transform(
+            starts(w, n, room), lambda x: F.coalesce(x % n, zero)))
+
+    def places_in_long(w: Column, n: Column) -> Column:
+        # Many words leave too few bits for the hash in a shared long: different windows would look equal.
+        keys = F.sort_array(F.transform(positions(n - 2), lambda i: F.struct(
+            F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).alias("hash"), i.cast("long").alias("at"))))
+        same = let(keys, lambda k: F.filter(k, lambda x, j: (F.get(k, j - 1)["hash"] == x["hash"]) | (F.get(k, j + 1)["hash"] == x["hash"])))
+        return F.transform(same, lambda x: F.coalesce(x["at"], zero))
+
+    return let(words, lambda w: let(F.greatest(F.size(w), F.lit(1)).cast("long"), lambda n: covered(
+        F.sort_array(F.when(n > LONG, places_in_long(w, n)).otherwise(places(w, n))), 3)))
 
 
 def text_statistics(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:

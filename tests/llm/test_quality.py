@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from barlytics.llm import quality
 from barlytics.llm.quality import default_rules, quality_cascade, text_statistics
 
 
@@ -42,3 +45,11 @@ def test_no_rule_order_changes_what_is_kept(documents):
 
 def test_empty_table(odd_docs):
     assert quality_cascade(odd_docs.limit(0)).count() == 0
+
+
+def test_different_windows_of_a_very_long_text(spark):
+    words = F.transform(F.sequence(F.lit(1), F.col("n")), lambda x: x.cast("string"))
+    rows = spark.createDataFrame([(4_000_000,)], "n int").select(
+        quality.repeated_words(words).alias("none"),
+        quality.repeated_words(F.concat(words, F.slice(words, 11, 5))).alias("some")).first()
+    assert rows.none == 0 and rows.some == 10
