@@ -8,13 +8,18 @@ storage, so that a lost executor costs no more than part of one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.llm import decontamination, jobs, mixing, near_duplicates, secrets, toxicity
 from barlytics.llm.common import read_table, stored
 
 
+def own_key() -> Column:
+    """Id and text of a row, as ids may be null or shared; ordered by id, null last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below the toxicity threshold; the model learns from the labelled ones."""
     model = jobs.toxicity_model(docs, read_table(spark, folder, "labels"))
@@ -23,19 +28,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each class of near-duplicates, once."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    first = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("_first")).distinct()
-    return docs.dropDuplicates(["doc_id"]).join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+    docs = docs.withColumn("_row", own_key())
+    classes = near_duplicates.near_duplicate_classes(docs, id_col="_row")
+    first = classes.where(F.col("_row").eqNullSafe(F.col("class_id"))).select(F.col("_row").alias("_first")).distinct()
+    return docs.dropDuplicates(["_row"]).join(first, F.col("_row").eqNullSafe(F.col("_first")), "left_semi").drop("_row")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of which less than a twentieth lies in benchmark passages.
-
-    Rows that share an id share its fate.
-    """
-    marked = decontamination.mark_contamination(docs, read_table(spark, folder, "benchmark")).where("contaminated")
-    marked = marked.select(F.col("doc_id").alias("_marked")).distinct()
-    return docs.join(marked, F.col("doc_id").eqNullSafe(F.col("_marked")), "left_anti")
+    """Documents of which less than a twentieth lies in benchmark passages."""
+    docs = docs.withColumn("_row", own_key())
+    marked = decontamination.mark_contamination(docs, read_table(spark, folder, "benchmark"), keep=("_row",)).where("contaminated")
+    marked = marked.select(F.col("_row").alias("_marked")).distinct()
+    return docs.join(marked, F.col("_row").eqNullSafe(F.col("_marked")), "left_anti").drop("_row")
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -22,3 +22,11 @@ def test_stage_on_odd_rows(spark, sf001, odd_docs, name):
     rows = stage(spark, docs, sf001).collect()
     assert len(rows) == (11 if name == "near_duplicates" else 14)
     assert stage(spark, docs.limit(0), sf001).count() == 0
+
+
+def test_null_and_shared_ids_keep_different_texts(spark, sf001):
+    item = spark.read.parquet(f"{sf001}/benchmark.parquet").where("length(text) > 100").first().text
+    texts = ["rain fell on the old harbour", "seven cooks bake bread at dawn", "a quiet engine hums below", "maps show where rivers bend"]
+    docs = spark.createDataFrame([*zip([None, None, 7, 7], texts), (None, item)], "doc_id long, text string")
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, sf001).count() == 5
+    assert sorted(r.text for r in corpus_pipeline.drop_contaminated(spark, docs, sf001).collect()) == sorted(texts)
