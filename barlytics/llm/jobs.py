@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.config import checkpoint_dir
-from barlytics.llm import archive, decontamination, language, mixing, near_duplicates, quality, repeated_spans, secrets, toxicity, url_filter
+from barlytics.llm import (archive, decontamination, hard_negatives, language, mixing, near_duplicates, quality, repeated_spans, search,
+                           secrets, text_classifier, toxicity, url_filter)
 from barlytics.llm.common import read_table
 
 #: host, path and verdict of the rules for crawled pages.
@@ -26,12 +27,15 @@ LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
 #: Rows with this remainder of their id's checksum are held out from learning.
 FOLDS, HELD_OUT = 4, 2
 TOXIC_FROM = 0.3
+#: The same for quality.
+QUALITY_FOLDS, QUALITY_HELD_OUT = 5, 0
+GOOD_FROM = 0.3
 #: Labelled documents that a classifier learns from at most: few enough to send their ids to every task.
 LEARN_FROM = 50_000
 
 
-def held_out() -> Column:
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT, F.lit(False))
+def held_out(folds: int = FOLDS, remainder: int = HELD_OUT) -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == remainder, F.lit(False))
 
 
 def learning_sample(labels: DataFrame) -> DataFrame:
@@ -142,3 +146,25 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without its repeated byte strings, as sizes and a digest."""
     rows = repeated_spans.remove_repeated_spans(read_table(spark, folder, "documents"))
     return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, from labels outside the held-out fold; of several labels the lowest counts."""
+    docs = read_table(spark, folder, "documents")
+    held = held_out(QUALITY_FOLDS, QUALITY_HELD_OUT)
+    labels = read_table(spark, folder, "labels").where(~held).groupBy("doc_id").agg(F.min("quality").alias("_quality"))
+    classes = text_classifier.learn_classes(docs.select("doc_id", "text").join(learning_sample(labels), "doc_id"), label_col="_quality")
+    scored = docs.select("doc_id", text_classifier.quality_score(F.col("text"), classes).alias("score"))
+    return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def mine_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh counts for the class after its own, as a wrong label would."""
+    rows = read_table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(rows.select("vec_id", "embedding", label.alias("label")), F.col("vec_id") % 100 == 0)
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

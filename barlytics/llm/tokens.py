@@ -75,3 +75,38 @@ class Words:
         """A hash of every word, or of its first ``prefix`` bytes."""
         end = self.end if prefix is None else np.minimum(self.end, self.begin + prefix)
         return mix((self._sums[end] - self._sums[self.begin]) * powers(INVERSE, len(self._sums))[self.begin])
+
+
+def pieces(texts: list[str | None]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """UTF-8 texts in groups of about ``CHUNK`` bytes, each piece with the index of its text; null is empty.
+
+    A longer text is cut between words, so that it takes no more memory than others.
+    """
+    owners, group, size = [], [], 0
+    for i, text in enumerate(texts):
+        raw = text.encode("utf-8", "surrogatepass") if isinstance(text, str) else b""
+        cuts = [0, len(raw)]
+        if len(raw) > CHUNK:
+            breaks = np.flatnonzero(~IN_WORD[LOWER[np.frombuffer(raw, np.uint8)]])
+            at = np.searchsorted(breaks, np.arange(CHUNK, len(raw), CHUNK))
+            cuts = [0, *np.unique(breaks[at[at < len(breaks)]] + 1).tolist(), len(raw)]
+        for begin, end in zip(cuts, cuts[1:]):
+            if group and size + end - begin > CHUNK:
+                yield np.array(owners), group
+                owners, group, size = [], [], 0
+            owners.append(i)
+            group.append(raw[begin:end])
+            size += end - begin + 1
+    if group:
+        yield np.array(owners), group
+
+
+def distinct_pairs(text: np.ndarray, item: np.ndarray, count: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every distinct pair of text and item, in their order, and how often it occurs (or the sum of ``count``)."""
+    order = np.lexsort((item, text))
+    text, item = text[order], item[order]
+    count = np.ones(len(text), np.int64) if count is None else count[order]
+    if not len(text):
+        return text, item, count
+    first = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (item[1:] != item[:-1])]))
+    return text[first], item[first], np.add.reduceat(count, first)
