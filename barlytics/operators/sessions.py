@@ -231,7 +231,12 @@ def first_hour_vs_session(bars: DataFrame) -> DataFrame:
 
 def first_hour_with_previous(bars: DataFrame) -> DataFrame:
     """Opening hour against the previous session's high, low and close."""
-    s = previous_session(sessions_with_opening_hour(bars)).where(F.col("hour_bars") > 0)
+    return opening_hour_against_previous(previous_session(sessions_with_opening_hour(bars)))
+
+
+def opening_hour_against_previous(sessions: DataFrame) -> DataFrame:
+    """The same from sessions that hold their opening hour's and the previous session's prices."""
+    s = sessions.where(F.col("hour_open").isNotNull())
     return s.select(
         *SESSION, "hour_open", "hour_close", "prev_high", "prev_low", "prev_close",
         rnd(F.col("hour_open") - F.col("prev_close"), 3).alias("hour_open_minus_prev_close"),

@@ -22,12 +22,15 @@ RANGE_END = dt.datetime(2024, 9, 1)
 AS_OF = dt.datetime(2024, 10, 23, 14, 30)
 
 
+HOURLY_COLUMNS = ["feed", "symbol", "hour_start", "open", "high", "low", "close", "volume", "bars",
+                  "trade_date", "weekday", "clock"]
+DELTA_COLUMNS = BAR_KEY + ["trade_date", "close_minus_open", "high_minus_low", "high_minus_open"]
+
+
 def hourly_rollup(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Roll clean 5-minute bars up into hourly bars and replace the hourly table."""
-    cols = ["feed", "symbol", "hour_start", "open", "high", "low", "close", "volume", "bars",
-            "trade_date", "weekday", "clock"]
-    h = ops.hourly_rollup(clean_bars_5m(spark, source_dir, out_dir)).select(*cols)
-    return overwrite_table(h, table_path(spark, source_dir, "hourly_bars", out_dir)).select(*cols)
+    h = ops.hourly_rollup(clean_bars_5m(spark, source_dir, out_dir)).select(*HOURLY_COLUMNS)
+    return overwrite_table(h, table_path(spark, source_dir, "hourly_bars", out_dir))
 
 
 def bars_with_hour(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,9 +43,8 @@ def bars_with_hour(spark: SparkSession, source_dir: str, out_dir: str | None = N
 def bar_deltas(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per clean hourly bar: close-open, high-low and high-open; the delta
     table is overwritten but keeps columns it already had."""
-    cols = BAR_KEY + ["trade_date", "close_minus_open", "high_minus_low", "high_minus_open"]
-    d = ops.bar_deltas(clean_bars_1h(spark, source_dir, out_dir)).select(*cols)
-    return overwrite_keep_columns(d, table_path(spark, source_dir, "bar_deltas_1h", out_dir)).select(*cols)
+    d = ops.bar_deltas(clean_bars_1h(spark, source_dir, out_dir)).select(*DELTA_COLUMNS)
+    return overwrite_keep_columns(d, table_path(spark, source_dir, "bar_deltas_1h", out_dir)).select(*DELTA_COLUMNS)
 
 
 def opening_hour_delta(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,13 +6,15 @@ are new or changed since the last landing are landed.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlytics.config import table_path, use_utc
-from barlytics.sources.landing import (DAILY_KEY, clean_bar_columns, land_bars, land_daily,
-                                       quarantine_rows, upsert_bars)
+from barlytics.sources.landing import DAILY_KEY, clean_bar_schema, land_daily, quarantine_rows, store_bars
 from barlytics.sources.raw import as_text, read_daily_prices, read_raw_bars
-from barlytics.sources.tables import keyed_upsert, mark_seen, overwrite_table, read_table, unseen_files
+from barlytics.sources.tables import mark_landed, new_files, read_table, upsert
 
 #: File names of the landed tables inside a source folder.
 RAW_5M = "raw_bars_5m.parquet"
@@ -25,28 +27,30 @@ CLEAN_DAILY = "clean_daily_prices"
 QUARANTINE_5M = "quarantine_bars_5m"
 QUARANTINE_1H = "quarantine_bars_1h"
 
+#: Columns of the clean daily table, which is split by year.
+DAILY_SCHEMA = ("ticker string, symbol string, date date, open double, high double, low double, close double, "
+                "adj_close double, volume bigint, downloaded_at timestamp, year int")
+
 
 def _land_intraday(spark: SparkSession, source_dir: str, out_dir: str | None,
                    raw_name: str, clean_name: str, quarantine_name: str,
                    with_volume: bool) -> DataFrame:
     use_utc(spark)
-    source = f"{source_dir}/{raw_name}"
     path = table_path(spark, source_dir, clean_name, out_dir)
-    ledger = table_path(spark, source_dir, f"{clean_name}_files", out_dir)
-    raw = read_raw_bars(spark, source, with_volume)
-    new = unseen_files(spark, source, ledger)
-    if new:
-        overwrite_table(quarantine_rows(raw), table_path(spark, source_dir, quarantine_name, out_dir))
-        upsert_bars(land_bars(as_text(spark.read.parquet(*new), with_volume), with_volume), path)
-        mark_seen(spark, new, ledger)
-    return spark.read.schema(land_bars(raw, with_volume).schema).parquet(path).select(*clean_bar_columns(with_volume))
+    ledger = table_path(spark, source_dir, f"{clean_name}_landed", out_dir)
+    if new := new_files(spark, f"{source_dir}/{raw_name}", ledger):
+        raw = as_text(spark.read.parquet(*[f.file for f in new]), with_volume)
+        batch = hashlib.sha1(repr(new).encode()).hexdigest()
+        store_bars(raw, path, table_path(spark, source_dir, quarantine_name, out_dir), batch, with_volume)
+        mark_landed(spark, new, ledger)
+    return read_table(spark, path, clean_bar_schema(with_volume), "trade_date")
 
 
 def land_bars_5m(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land 5-minute bar text into the clean 5-minute bar table.
 
-    Invalid rows replace the quarantine table with their first failing check;
-    valid rows are typed, resolved to each bar's latest revision, given
+    Only new or changed files are read.  Invalid rows are added to the quarantine table with
+    their first failing check; valid rows are typed, resolved to each bar's latest revision, given
     calendar columns and merged by key, so reruns change nothing.
     """
     return _land_intraday(spark, source_dir, out_dir, RAW_5M, CLEAN_5M, QUARANTINE_5M, True)
@@ -69,14 +73,13 @@ def land_daily_prices(spark: SparkSession, source_dir: str,
                       out_dir: str | None = None) -> DataFrame:
     """Resolve overlapping daily downloads to the newest copy and upsert them."""
     use_utc(spark)
-    source = f"{source_dir}/{RAW_DAILY}"
     path = table_path(spark, source_dir, CLEAN_DAILY, out_dir)
-    ledger = table_path(spark, source_dir, f"{CLEAN_DAILY}_files", out_dir)
-    new = unseen_files(spark, source, ledger)
-    if new:
-        keyed_upsert(land_daily(read_daily_prices(spark, *new)), path, DAILY_KEY, ["downloaded_at"])
-        mark_seen(spark, new, ledger)
-    return read_table(spark, path)
+    ledger = table_path(spark, source_dir, f"{CLEAN_DAILY}_landed", out_dir)
+    if new := new_files(spark, f"{source_dir}/{RAW_DAILY}", ledger):
+        rows = land_daily(read_daily_prices(spark, *[f.file for f in new]))
+        upsert(rows.withColumn("year", F.year("date")), path, DAILY_KEY, ["downloaded_at"], "year")
+        mark_landed(spark, new, ledger)
+    return read_table(spark, path, DAILY_SCHEMA, "year").drop("year")
 
 
 def clean_bars_5m(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from barlytics.config import table_path
 from barlytics.operators import sessions as ops
 from barlytics.operators.bars import bar_deltas as bar_delta_columns
-from barlytics.plans.landing import CLEAN_BARS_1H_SQL, CLEAN_BARS_5M_SQL, clean_bars_1h, clean_bars_5m
-from barlytics.sources.tables import overwrite_keep_columns, overwrite_table
+from barlytics.plans.landing import CLEAN_5M, CLEAN_BARS_1H_SQL, CLEAN_BARS_5M_SQL, clean_bars_1h, clean_bars_5m, land_bars_5m
+from barlytics.sources.landing import clean_bar_schema
+from barlytics.sources.tables import bring_up_to_date, overwrite_keep_columns, overwrite_table
 
 SESSION_KEY = ["feed", "symbol", "trade_date"]
 HIT_COUNT_COLUMNS = SESSION_KEY + ["day_high", "high_hits_10", "high_hits_20", "low_hits_10", "low_hits_20"]
@@ -24,6 +25,16 @@ BAR_DELTA_COLUMNS = ["feed", "symbol", "time", "trade_date", "close_minus_open",
                      "high_minus_open"]
 
 
+SUMMARY_COLUMNS = SESSION_KEY + ["day_open", "day_high", "day_low", "day_close", "close_minus_open",
+                                 "high_minus_open", "open_minus_low", "bars"]
+OPENING_HOUR_COLUMNS = SESSION_KEY + ["hour_start", "hour_start_local", "hour_open", "hour_high", "hour_low",
+                                      "hour_close", "high_minus_open", "open_minus_low", "open_minus_close"]
+WITH_OPENING_HOUR_COLUMNS = SESSION_KEY + ["day_open", "day_high", "day_low", "day_close", "hour_open", "hour_high",
+                                           "hour_low", "hour_close", "first_open_minus_close"]
+WITH_PREVIOUS_COLUMNS = SESSION_KEY + ["hour_open", "hour_close", "prev_high", "prev_low", "prev_close",
+                                       "hour_open_minus_prev_close", "prev_high_minus_hour_open", "hour_open_minus_prev_low"]
+
+
 def _write(df: DataFrame, spark: SparkSession, source_dir: str, out_dir, name: str, cols) -> DataFrame:
     return overwrite_table(df.select(*cols), table_path(spark, source_dir, name, out_dir)).select(*cols)
 
@@ -67,30 +78,26 @@ def session_hit_counts_1h(spark: SparkSession, source_dir: str, out_dir: str | N
 
 
 def session_summary(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Session OHLC and main moves; replaces the session table."""
-    bars = clean_bars_5m(spark, source_dir, out_dir)
-    cols = SESSION_KEY + ["day_open", "day_high", "day_low", "day_close", "close_minus_open",
-                          "high_minus_open", "open_minus_low", "bars"]
-    out = ops.session_summary(bars).select(*cols)
-    return overwrite_table(out, table_path(spark, source_dir, "sessions_5m", out_dir)).select(*cols)
+    """Session OHLC and main moves; only new and changed days are added to the session table."""
+    land_bars_5m(spark, source_dir, out_dir)
+    return bring_up_to_date(spark, table_path(spark, source_dir, CLEAN_5M, out_dir), clean_bar_schema(),
+                            table_path(spark, source_dir, "session_summary", out_dir),
+                            lambda bars: ops.session_summary(bars).select(*SUMMARY_COLUMNS))
 
 
 def first_hour_summary(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Opening hour (22:00 UTC) of each session; replaces the opening-hour table."""
-    bars = clean_bars_5m(spark, source_dir, out_dir)
-    cols = SESSION_KEY + ["hour_start", "hour_start_local", "hour_open", "hour_high", "hour_low",
-                          "hour_close", "high_minus_open", "open_minus_low", "open_minus_close"]
-    out = ops.first_hour_summary(bars).select(*cols)
-    return overwrite_table(out, table_path(spark, source_dir, "opening_hours_5m", out_dir)).select(*cols)
+    """Opening hour (22:00 UTC) of each session; only new and changed days are added to its table."""
+    land_bars_5m(spark, source_dir, out_dir)
+    return bring_up_to_date(spark, table_path(spark, source_dir, CLEAN_5M, out_dir), clean_bar_schema(),
+                            table_path(spark, source_dir, "first_hour_summary", out_dir),
+                            lambda bars: ops.first_hour_summary(bars).select(*OPENING_HOUR_COLUMNS))
 
 
 def session_with_first_hour(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every session beside its opening hour; sessions without one keep nulls."""
     bars = clean_bars_5m(spark, source_dir, out_dir)
-    cols = SESSION_KEY + ["day_open", "day_high", "day_low", "day_close", "hour_open", "hour_high",
-                          "hour_low", "hour_close", "first_open_minus_close"]
     return _write(ops.session_with_first_hour(bars), spark, source_dir, out_dir,
-                  "sessions_with_opening_hour_5m", cols)
+                  "sessions_with_opening_hour_5m", WITH_OPENING_HOUR_COLUMNS)
 
 
 def first_hour_vs_session(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -117,10 +124,8 @@ def previous_session(spark: SparkSession, source_dir: str, out_dir: str | None =
 def first_hour_with_previous(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Opening hour against the previous session's high, low and close."""
     bars = clean_bars_5m(spark, source_dir, out_dir)
-    cols = SESSION_KEY + ["hour_open", "hour_close", "prev_high", "prev_low", "prev_close",
-                          "hour_open_minus_prev_close", "prev_high_minus_hour_open", "hour_open_minus_prev_low"]
     return _write(ops.first_hour_with_previous(bars), spark, source_dir, out_dir,
-                  "opening_hour_with_previous_5m", cols)
+                  "opening_hour_with_previous_5m", WITH_PREVIOUS_COLUMNS)
 
 
 def earliest_session(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from barlytics.config import table_path, use_utc
 from barlytics.models import cascade as cm
-from barlytics.plans.landing import CLEAN_5M
-from barlytics.sources.landing import clean_bar_columns, land_bars
-from barlytics.sources.raw import read_raw_bars
-from barlytics.sources.tables import keyed_append, table_exists
+from barlytics.plans.landing import CLEAN_5M, QUARANTINE_5M
+from barlytics.sources.landing import clean_bar_schema
+from barlytics.sources.tables import keyed_append, read_table, table_exists
 from barlytics.streaming import bars as sb
 from barlytics.streaming.landing import upsert_batch
 
@@ -52,14 +51,13 @@ def stream_land_bars_5m(spark: SparkSession, source_dir: str, out_dir: str | Non
     """Land 5-minute bars incrementally: upsert each batch's latest valid revisions."""
     use_utc(spark)
     clean = table_path(spark, source_dir, CLEAN_5M, out_dir)
-    quarantine = table_path(spark, source_dir, "quarantine_bars_5m_stream", out_dir)
+    quarantine = table_path(spark, source_dir, QUARANTINE_5M, out_dir)
     q = (raw_stream(spark, source_dir, files_per_batch).writeStream
          .foreachBatch(lambda batch, batch_id: upsert_batch(batch, batch_id, clean, quarantine))
          .option("checkpointLocation", _checkpoint(spark, source_dir, out_dir, "land_bars_5m"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    schema = land_bars(read_raw_bars(spark, f"{source_dir.rstrip('/')}/{RAW_GLOB}")).schema
-    return (spark.read.schema(schema).parquet(clean) if table_exists(spark, clean) else spark.createDataFrame([], schema)).select(*clean_bar_columns())
+    return read_table(spark, clean, clean_bar_schema(), "trade_date")
 
 
 def stream_hourly_bars(spark: SparkSession, source_dir: str, out_dir: str | None = None,
@@ -91,10 +89,11 @@ def refresh_forecasts(batch: DataFrame, batch_id: int, clean: str, quarantine: s
     """Upsert the batch, then refit the cascade as of the newest bar and publish its hour."""
     upsert_batch(batch, batch_id, clean, quarantine)
     spark = batch.sparkSession
-    if not table_exists(spark, clean):
+    bars = read_table(spark, clean, clean_bar_schema(), "trade_date")
+    newest = bars.agg(F.max("time")).first()[0]
+    if newest is None:
         return
-    bars = spark.read.parquet(clean)
-    newest = bars.agg(F.max("time")).first()[0].astimezone(dt.timezone.utc).replace(tzinfo=None)
+    newest = newest.astimezone(dt.timezone.utc).replace(tzinfo=None)
     cascade = cm.cascade_forecast(bars, newest, preset)
     cols = ["feed", "symbol", "time", "time_local", "yhat", "yhat_lower", "yhat_upper", "y"]
     try:
@@ -108,7 +107,7 @@ def stream_forecasts(spark: SparkSession, source_dir: str, out_dir: str | None =
     """Refit and republish the cascade as bars arrive; replays add no published rows."""
     use_utc(spark)
     clean = table_path(spark, source_dir, CLEAN_5M, out_dir)
-    quarantine = table_path(spark, source_dir, "quarantine_bars_5m_forecast_stream", out_dir)
+    quarantine = table_path(spark, source_dir, QUARANTINE_5M, out_dir)
     published = table_path(spark, source_dir, f"published_{preset}_stream", out_dir)
     p = cm.PRESETS[preset]
     q = (raw_stream(spark, source_dir, files_per_batch).writeStream

@@ -13,12 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.config import checkpoint_dir
 from barlytics.functions.clock import parse_bar_time, with_calendar
 from barlytics.functions.prices import parse_decimal
 from barlytics.operators.dedupe import latest_per_key
-from barlytics.sources.raw import raw_bar_columns
-from barlytics.sources.tables import table_exists
+from barlytics.sources.tables import publish, upsert
 
 PRICES = ["open", "high", "low", "close"]
 BAR_KEY = ["feed", "symbol", "time"]
@@ -72,11 +70,14 @@ def valid_bars(raw: DataFrame, with_volume: bool = True) -> DataFrame:
     return checked(raw).where(F.col("reason").isNull()).select(*cols)
 
 
+def clean_bar_schema(with_volume: bool = True) -> str:
+    volume = "volume double, " if with_volume else ""
+    return ("feed string, symbol string, time timestamp, open double, high double, low double, close double, "
+            f"{volume}trade_date date, hour_start timestamp, weekday string, clock string, received_at timestamp")
+
+
 def clean_bar_columns(with_volume: bool = True) -> list[str]:
-    base = ["feed", "symbol", "time", "open", "high", "low", "close"]
-    if with_volume:
-        base.append("volume")
-    return base + ["trade_date", "hour_start", "weekday", "clock", "received_at"]
+    return [field.split()[0] for field in clean_bar_schema(with_volume).split(", ")]
 
 
 def land_bars(raw: DataFrame, with_volume: bool = True) -> DataFrame:
@@ -91,27 +92,15 @@ def land_bars(raw: DataFrame, with_volume: bool = True) -> DataFrame:
     return with_calendar(latest).select(*clean_bar_columns(with_volume))
 
 
-def upsert_bars(new: DataFrame, path: str) -> None:
-    """Merge clean bars into the table at ``path``, which is partitioned by ``trade_date``.
+def store_bars(raw: DataFrame, clean: str, quarantine: str, batch: str, with_volume: bool = True) -> None:
+    """Merge the valid rows of landed text into the clean table and note the others in the quarantine.
 
-    Only the trading days of ``new`` are rewritten.  Of the stored and the new row of a
-    bar the later revision stays, so a replay changes nothing.
+    The clean table is split by trading day; only days of ``raw`` are written, and of the
+    stored and the new row of a bar the later revision stays.  The quarantine is split by
+    ``batch``, so that storing a batch again adds nothing.
     """
-    spark = new.sparkSession
-    if table_exists(spark, path):
-        stored = spark.read.schema(new.schema).parquet(path)
-        touched = new.select("trade_date").distinct()
-        stored = stored.join(touched, "trade_date", "left_semi").select(*new.columns)
-        new = latest_per_key(new.unionByName(stored), BAR_KEY, REVISION_ORDER)
-    checkpoint_dir(spark)
-    merged = new.checkpoint(eager=True)
-    merged.hint("rebalance", "trade_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("trade_date").parquet(path)
-
-
-def raw_text(raw: DataFrame, with_volume: bool = True) -> DataFrame:
-    """Landed rows with their text columns only, as quarantine stores them."""
-    return raw.select(*raw_bar_columns(with_volume), "received_at")
+    publish(quarantine_rows(raw).withColumn("batch", F.lit(batch)), quarantine, "batch")
+    upsert(land_bars(raw, with_volume), clean, BAR_KEY, REVISION_ORDER, "trade_date")
 
 
 DAILY_KEY = ["ticker", "date"]

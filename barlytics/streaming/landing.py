@@ -1,26 +1,17 @@
-"""Incremental landing: upsert each micro-batch's valid bars into the clean table.
+"""Incremental landing: merge each micro-batch's valid bars into the clean table.
 
-The streamed clean table is partitioned by ``trade_date``.  A micro-batch
-rewrites only the trading days it touches: their stored rows and the
-batch's valid rows are merged to each bar's latest revision, checkpointed
-to the shared checkpoint folder, and written with dynamic partition
-overwrite.  Replaying a batch gives the same table, so the restart of a
-stream from its checkpoint neither loses nor duplicates bars.  Invalid rows
-go to the quarantine table under their batch id, also replay-safe.
+A micro-batch writes only the trading days it touches.  Replaying a batch gives the same
+table and the same quarantine, so the restart of a stream from its checkpoint neither
+loses nor duplicates bars.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from barlytics.sources.landing import land_bars, quarantine_rows, upsert_bars
+from barlytics.sources.landing import store_bars
 from barlytics.sources.raw import as_text
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_path: str) -> None:
-    raw = as_text(batch)
-    quarantine_rows(raw).withColumn("batch_id", F.lit(batch_id)).write \
-        .mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("batch_id").parquet(quarantine_path)
-    upsert_bars(land_bars(raw), clean_path)
+    store_bars(as_text(batch), clean_path, quarantine_path, f"stream-{batch_id}")
