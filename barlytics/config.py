@@ -44,7 +44,9 @@ def use_utc(spark: SparkSession) -> None:
     """Bar times are UTC instants; calendar functions must render them in UTC.
 
     Written times get their minimum and maximum per row group, so that time filters skip data.
+    Folders of trading days are listed by as many tasks as the cluster runs at once, not by one each.
     """
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barlytics.config import table_path
 from barlytics.operators import bars as bar_ops
@@ -15,6 +17,9 @@ from barlytics.plans import bars, sessions
 from barlytics.plans.landing import CLEAN_1H, CLEAN_5M, land_bars_1h, land_bars_5m
 from barlytics.sources.tables import bring_up_to_date, name_table
 
+#: Tables that are brought up to date at the same time.
+SIDE_BY_SIDE = 4
+
 #: Tables whose every trading day derives from the bars of that day: bars they read, rule, columns.
 FROM_BARS: dict[str, tuple[str, Callable[[DataFrame], DataFrame], list[str]]] = {
     "hourly_rollup": (CLEAN_5M, bar_ops.hourly_rollup, bars.HOURLY_COLUMNS),
@@ -44,15 +49,21 @@ def save_analytics_tables(spark: SparkSession, source_dir: str, out_dir: str | N
 
     saved = {}
 
-    def save(name: str, folder: str, schema) -> None:
+    def save(name: str, folder: str, schema: StructType) -> None:
         saved[name] = name_table(spark, name, folder, schema, "trade_date").schema
 
     clean = {CLEAN_5M: land_bars_5m(spark, source_dir, out_dir).schema, CLEAN_1H: land_bars_1h(spark, source_dir, out_dir).schema}
     save("land_bars_5m", path(CLEAN_5M), clean[CLEAN_5M])
     save("land_bars_1h", path(CLEAN_1H), clean[CLEAN_1H])
-    for name, (source, rule, columns) in FROM_BARS.items():
-        rows = bring_up_to_date(spark, path(source), clean[source], path(name), lambda b, r=rule, c=columns: r(b).select(*c))
-        save(name, path(name), rows.schema)
+
+    def derive(name: str) -> StructType:
+        source, rule, columns = FROM_BARS[name]
+        return bring_up_to_date(spark, path(source), clean[source], path(name), lambda b: rule(b).select(*columns)).schema
+
+    # The tables don't depend on each other: jobs that run side by side fill the cluster.
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        for name, schema in zip(FROM_BARS, pool.map(derive, FROM_BARS)):
+            save(name, path(name), schema)
     # A session's predecessor may lie any number of days back, so these two derive from the few rows of all sessions.
     linked = bring_up_to_date(spark, path("session_with_first_hour"), saved["session_with_first_hour"], path("linked_sessions"),
                               ops.previous_session, reaches=followed_by)
