@@ -44,13 +44,21 @@ def rollover_offset_seconds(rollover: str = DEFAULT_ROLLOVER) -> int:
     return (24 * 3600 - (hh * 3600 + mm * 60)) % (24 * 3600)
 
 
-def trade_date(time, rollover: str = DEFAULT_ROLLOVER) -> Column:
-    """Trading date: from ``rollover`` UTC onward a bar belongs to the next day.
+def trade_date(time, rollover: str = DEFAULT_ROLLOVER, tz: str | None = None) -> Column:
+    """Trading date: from ``rollover`` onward a bar belongs to the next day.
 
-    With the default 22:00 rollover this is the date of ``time + 2 hours``.
+    ``rollover`` is a UTC clock time, or one on the wall clock of ``tz``, daylight saving
+    included.  With the default 22:00 UTC this is the date of ``time + 2 hours``.
     """
     offset = rollover_offset_seconds(rollover)
-    return F.to_date(_col(time) + F.make_dt_interval(secs=F.lit(offset)))
+    wall = _col(time) if tz is None else F.from_utc_timestamp(_col(time), tz)
+    return F.to_date(wall + F.make_dt_interval(secs=F.lit(offset)))
+
+
+def session_start(trade_date, rollover: str, tz: str) -> Column:
+    """The instant at which the session of ``trade_date`` starts: ``rollover`` in ``tz`` on the day before."""
+    wall = F.to_timestamp(_col(trade_date)) - F.make_dt_interval(secs=F.lit(rollover_offset_seconds(rollover)))
+    return F.to_utc_timestamp(wall, tz)
 
 
 def hour_bucket(time) -> Column:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlytics.functions.clock import local_time
+from barlytics.functions.clock import local_time, session_start, trade_date
 from barlytics.functions.prices import rnd
 
 SERIES = ["feed", "symbol"]
@@ -173,9 +173,12 @@ def is_opening_hour(rollover_hour: int = 22) -> Column:
     return F.hour("hour_start") == F.lit(rollover_hour)
 
 
-def opening_hour_aggregates() -> list[Column]:
-    """Conditional aggregates of the opening hour, computed in the session grouping."""
-    first = is_opening_hour()
+def opening_hour_aggregates(first: Column | None = None) -> list[Column]:
+    """Conditional aggregates of the opening hour, computed in the session grouping.
+
+    ``first`` marks the bars of that hour.
+    """
+    first = is_opening_hour() if first is None else first
     t = F.when(first, F.col("time"))
     return [
         F.min(F.when(first, F.col("hour_start"))).alias("hour_start"),
@@ -245,6 +248,16 @@ def opening_hour_against_previous(sessions: DataFrame) -> DataFrame:
     )
 
 
+def local_session_summary(bars: DataFrame, rollover: str = "17:00", tz: str = "America/Chicago") -> DataFrame:
+    """Sessions that roll over at a wall-clock time, daylight saving included, beside their first hour."""
+    b = bars.withColumn("trade_date", trade_date("time", rollover, tz))
+    b = b.withColumn("session_start", session_start("trade_date", rollover, tz))
+    first = F.col("time") < F.col("session_start") + F.expr("INTERVAL 1 HOUR")
+    s = b.groupBy(*SESSION, "session_start").agg(*session_aggregates(), *opening_hour_aggregates(first))
+    return s.select(*SESSION, "session_start", "day_open", "day_high", "day_low", "day_close", "bars",
+                    "hour_open", "hour_high", "hour_low", "hour_close")
+
+
 def earliest_session(bars: DataFrame) -> DataFrame:
     """Per series: first and last trading date and the number of sessions."""
     return bars.groupBy(*SERIES).agg(

@@ -19,13 +19,16 @@ from barlytics.sources.tables import mark_landed, new_files, read_table, upsert
 #: File names of the landed tables inside a source folder.
 RAW_5M = "raw_bars_5m.parquet"
 RAW_1H = "raw_bars_1h.parquet"
+RAW_LIVE = "raw_live_bars_5m.parquet"
 RAW_DAILY = "raw_daily_prices.parquet"
 
 CLEAN_5M = "clean_bars_5m"
 CLEAN_1H = "clean_bars_1h"
+CLEAN_LIVE = "clean_live_bars_5m"
 CLEAN_DAILY = "clean_daily_prices"
 QUARANTINE_5M = "quarantine_bars_5m"
 QUARANTINE_1H = "quarantine_bars_1h"
+QUARANTINE_LIVE = "quarantine_live_bars_5m"
 
 #: Columns of the clean daily table, which is split by year.
 DAILY_SCHEMA = ("ticker string, symbol string, date date, open double, high double, low double, close double, "
@@ -87,6 +90,11 @@ def clean_bars_5m(spark: SparkSession, source_dir: str, out_dir: str | None = No
     return land_bars_5m(spark, source_dir, out_dir)
 
 
+def clean_live_bars_5m(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The clean 5-minute bar table of the live feeds with all files landed so far."""
+    return _land_intraday(spark, source_dir, out_dir, RAW_LIVE, CLEAN_LIVE, QUARANTINE_LIVE, True)
+
+
 def clean_bars_1h(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The clean hourly bar table with all files landed so far."""
     return land_bars_1h(spark, source_dir, out_dir)
@@ -137,6 +145,8 @@ FROM ranked WHERE rn = 1
 
 #: Clean 5-minute bars from ``raw_bars_5m``.
 CLEAN_BARS_5M_SQL = _clean_bars_sql("raw_bars_5m", True)
+#: Clean 5-minute bars of the live feeds.
+CLEAN_LIVE_BARS_5M_SQL = _clean_bars_sql("raw_live_bars_5m", True)
 #: Clean hourly bars from ``raw_bars_1h``.
 CLEAN_BARS_1H_SQL = _clean_bars_sql("raw_bars_1h", False)
 

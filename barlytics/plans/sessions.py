@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from barlytics.config import table_path
 from barlytics.operators import sessions as ops
 from barlytics.operators.bars import bar_deltas as bar_delta_columns
-from barlytics.plans.landing import CLEAN_5M, CLEAN_BARS_1H_SQL, CLEAN_BARS_5M_SQL, clean_bars_1h, clean_bars_5m, land_bars_5m
+from barlytics.plans.landing import (CLEAN_5M, CLEAN_BARS_1H_SQL, CLEAN_BARS_5M_SQL, CLEAN_LIVE_BARS_5M_SQL, clean_bars_1h,
+                                     clean_bars_5m, clean_live_bars_5m, land_bars_5m)
 from barlytics.sources.landing import clean_bar_schema
 from barlytics.sources.tables import bring_up_to_date, overwrite_keep_columns, overwrite_table
 
@@ -160,6 +161,11 @@ def session_pivot_levels(spark: SparkSession, source_dir: str, out_dir: str | No
     return s.select(*SESSION_KEY, "day_close", *PIVOT_COLUMNS)
 
 
+def local_session_summary(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sessions and opening hours of the live feeds, which roll over at 17:00 Chicago time."""
+    return ops.local_session_summary(clean_live_bars_5m(spark, source_dir, out_dir))
+
+
 # Reference SQL (DuckDB dialect) for the tests: what each session job returns.
 
 _SESSIONS_CTE = """
@@ -319,3 +325,17 @@ SELECT feed, symbol, trade_date, day_close, pp, (day_open + day_high + day_low +
   day_low - 3 * (day_high - pp) AS s4, day_low - 4 * (day_high - pp) AS s5
 FROM (SELECT *, (day_high + day_low + day_close) / 3 AS pp FROM sessions)
 """
+
+#: Sessions of the live feeds by Chicago time.
+LOCAL_SESSION_SUMMARY_SQL = f"""
+WITH dated AS (
+  SELECT *, CAST((time AT TIME ZONE 'UTC') AT TIME ZONE 'America/Chicago' + INTERVAL 7 HOUR AS DATE) AS day
+  FROM ({CLEAN_LIVE_BARS_5M_SQL})
+), started AS (
+  SELECT *, ((CAST(day AS TIMESTAMP) - INTERVAL 7 HOUR) AT TIME ZONE 'America/Chicago') AT TIME ZONE 'UTC' AS session_start FROM dated
+)
+SELECT feed, symbol, day AS trade_date, session_start, arg_min(open, time) AS day_open, max(high) AS day_high, min(low) AS day_low,
+       arg_max(close, time) AS day_close, count(*) AS bars, arg_min(open, time) FILTER (WHERE first) AS hour_open,
+       max(high) FILTER (WHERE first) AS hour_high, min(low) FILTER (WHERE first) AS hour_low, arg_max(close, time) FILTER (WHERE first) AS hour_close
+FROM (SELECT *, time < session_start + INTERVAL 1 HOUR AS first FROM started) GROUP BY feed, symbol, day, session_start
+"""

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["raw_bars_5m", "raw_bars_1h", "raw_daily_prices", "instruments",
+TABLES = ["raw_bars_5m", "raw_live_bars_5m", "raw_bars_1h", "raw_daily_prices", "instruments",
           "option_strategies", "option_legs"]
 
 

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import tempfile
 
 from pyspark.sql import Row
 
+from barlytics.config import table_path
 from barlytics.plans import landing
+from barlytics.plans.csv_folder import load_csv_folder
 from barlytics.sources.landing import land_bars, quarantine_rows
+from barlytics.sources.raw import read_bars_csv
+from barlytics.sources.tables import read_table
 from tests.oracle import assert_same_rows, duck
 
 KEY = ["feed", "symbol", "time"]
@@ -73,9 +79,31 @@ def test_reasons_and_revisions(spark):
     assert reasons == ["bad_price", "bad_price", "bad_time", "bad_time", "bad_time", "inconsistent"]
 
 
+def test_csv_folder_of_odd_files(spark, out_dir):
+    # Landed files made up for this test: other column orders, quotes, commas and line breaks in text, a missing column.
+    folder = out_dir + "/csv"
+    os.makedirs(folder)
+    files = {
+        "a.csv": "feed,symbol,time,open,high,low,close,volume,source_file,received_at\n"
+                 'f,S,2024-07-01T22:05:00Z,10,11,9,10.5,3,"a ""1"", x\r\ny",2024-07-02T00:00:00Z\n'
+                 'f,S,2024-07-01T22:05:00Z,10,11,9,10.7,3,"a ""1"", x\r\ny",2024-07-02T01:00:00Z\n'
+                 'f,S,nonsense,10,11,9,10.7,3,"a ""1"", x\r\ny",2024-07-02T01:00:00Z\n',
+        "b.csv": "Received_at,source_file,close,low,high,open,time,symbol,feed\n"
+                 '2024-07-03T00:00:00Z, b ,4,3,5,4.5,2024-07-01 22:10:00," S","f,1"\n',
+        "c.csv": "feed,symbol,time,open,high,low,close,volume,source_file,received_at\n",
+    }
+    for name, text in files.items():
+        with open(f"{folder}/{name}", "w", newline="") as fh:
+            fh.write(text)
+    rows = {r.source_file: tuple(r)[1:8] for r in load_csv_folder(spark, folder, out_dir).collect()}
+    assert rows == {'a "1", x\r\ny': (3, 2, 1, 0, 0, 1, 1), " b ": (1, 1, 0, 0, 0, 1, 0)}
+    clean = read_table(spark, table_path(spark, folder, landing.CLEAN_5M, out_dir), by="trade_date").orderBy("time").collect()
+    assert [(r.feed, r.symbol, r.open, r.high, r.low, r.close, r.volume) for r in clean] == [
+        ("f", "S", 10.0, 11.0, 9.0, 10.7, 3.0), ("f,1", " S", 4.5, 5.0, 3.0, 4.0, None)]
+    assert {r.source_file: tuple(r)[1:8] for r in load_csv_folder(spark, folder, out_dir).collect()} == rows
+
+
 def test_csv_reader_lands_by_column_name(spark):
-    import os
-    import tempfile
     folder = tempfile.mkdtemp(prefix="barlytics-csv-")
     # A small landed file made up for this test; columns out of order, one bad price.
     with open(os.path.join(folder, "bars.csv"), "w") as fh:
@@ -83,10 +111,11 @@ def test_csv_reader_lands_by_column_name(spark):
         fh.write("101,2024-01-07T22:00:00Z,10,100,99,102\n")
         fh.write("103,2024-01-07T22:05:00Z,20.0,101,100,104\n")
         fh.write("n/a,2024-01-07T22:10:00Z,30,103,100,104\n")
-    from barlytics.sources.raw import read_bars_csv
+    with open(os.path.join(folder, "later.csv"), "w") as fh:
+        fh.write("time,open,high,low,close,volume\n2024-01-07T22:15:00Z,1,4,0.5,2,7\n")
     raw = read_bars_csv(spark, folder, feed="csvfeed", symbol="S")
     clean = land_bars(raw).orderBy("time").collect()
     assert [(r.open, r.high, r.low, r.close, r.volume) for r in clean] == [
-        (100.0, 102.0, 99.0, 101.0, 10.0), (101.0, 104.0, 100.0, 103.0, 20.0)]
+        (100.0, 102.0, 99.0, 101.0, 10.0), (101.0, 104.0, 100.0, 103.0, 20.0), (1.0, 4.0, 0.5, 2.0, 7.0)]
     assert all(str(r.trade_date) == "2024-01-08" for r in clean)
     assert [r.reason for r in quarantine_rows(raw).collect()] == ["bad_price"]
