@@ -14,7 +14,7 @@ from barlytics.models.additive import forecast_components as components
 from barlytics.operators.filters import time_range
 from barlytics.operators.metrics import score
 from barlytics.operators.ordering import holdout_split
-from barlytics.plans.landing import clean_bars_5m, clean_daily_prices
+from barlytics.plans.landing import clean_bars_5m, clean_daily_prices, clean_live_bars_5m
 from barlytics.sources.tables import keyed_append, overwrite_table
 
 SERIES = ["feed", "symbol"]
@@ -137,6 +137,31 @@ def blend_forecasts(spark: SparkSession, source_dir: str, out_dir: str | None =
     return cm.blend(parts, weights)
 
 
+def cascade_backtest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Errors of the day cascade as of every past weekday, beside those of known inputs and of the last close."""
+    return cm.backtest(clean_bars_5m(spark, source_dir, out_dir), cm.PRESETS["day"])
+
+
+def weighted_blend_scores(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                          as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Scores of all weightings of the live series' day, month and quarter forecasts.
+
+    Each series' best blend for the hour of ``as_of`` is added to the blended forecast
+    table by key, so a rerun publishes nothing twice.
+    """
+    bars = clean_live_bars_5m(spark, source_dir, out_dir)
+    forecasts = {}
+    for name in ("day", "month", "quarter"):
+        cascade = cm.cascade_forecast(bars, as_of, cm.PRESETS[name])
+        forecasts[name] = _saved(cascade, cascade.forecast, table_path(spark, source_dir, f"live_cascade_{name}", out_dir))
+    held = forecasts["day"].where("held_out").select(*SERIES, "time", "y")
+    scores = overwrite_table(cm.blend_scores(forecasts, held), table_path(spark, source_dir, "blend_scores", out_dir))
+    ahead = {name: cm.current_hour(forecast, as_of) for name, forecast in forecasts.items()}
+    best = scores.where("best").select(*SERIES, *[f"{name}_pct" for name in forecasts])
+    keyed_append(cm.blend_by_weights(ahead, best), table_path(spark, source_dir, "published_blend", out_dir), [*SERIES, "time"])
+    return scores
+
+
 #: History range and settings of the conditional close model.
 CONDITIONAL_START = dt.datetime(2024, 9, 1)
 CONDITIONAL_END = dt.datetime(2024, 10, 18)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from barlytics.config import table_path
 from barlytics.models import cascade as cm
 from barlytics.operators.filters import lookback
 from barlytics.operators.ordering import holdout_split
@@ -23,7 +25,8 @@ def test_cascade_laws(spark, sf001):
     bars = clean_bars_5m(spark, sf001)
     as_of = _latest_as_of(bars)
     preset = cm.PRESETS["two_day"]
-    base = cm.cascade_forecast(bars, as_of, preset).forecast.cache()
+    first = cm.cascade_forecast(bars, as_of, preset)
+    base = first.forecast.cache()
     assert base.count() > 0
     assert base.where((F.col("yhat_lower") > F.col("yhat")) | (F.col("yhat") > F.col("yhat_upper"))).count() == 0
     assert base.where(F.hour("time") == 16).count() == 0
@@ -33,10 +36,14 @@ def test_cascade_laws(spark, sf001):
     shifted = bars.join(held, KEY, "left").withColumns({
         c: F.when(F.col("_h"), F.col(c) * 3 + 7).otherwise(F.col(c)) for c in ("open", "high", "low", "close")
     }).drop("_h")
-    moved = cm.cascade_forecast(shifted, as_of, preset).forecast
+    second = cm.cascade_forecast(shifted, as_of, preset)
+    moved = second.forecast
     diff = base.alias("a").join(moved.alias("b"), KEY).where(F.abs(F.col("a.yhat") - F.col("b.yhat")) > 1e-6)
     assert diff.count() == 0
     assert moved.count() == base.count()
+    base.unpersist()
+    first.release()
+    second.release()
 
 
 def test_cascade_job_publishes_once(spark, sf001, out_dir):
@@ -54,3 +61,69 @@ def test_daily_forecast_shape(spark, odd, out_dir):
     assert out.where((F.col("yhat_lower") > F.col("yhat")) | (F.col("yhat") > F.col("yhat_upper"))).count() == 0
     assert out.where(F.weekday("date") >= 5).count() == 0
     assert out.groupBy("ticker", "date").count().where("count > 1").count() == 0
+
+
+def _test_bars(spark, days=4, series=("A", "B")):
+    """Five-minute bars made up for the test: a slow wave with noise, without gaps."""
+    rng = np.random.default_rng(8)
+    start, rows = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc), []
+    for s in series:
+        close = 100 + np.cumsum(rng.normal(size=days * 288)) / 10
+        rows += [("f", s, start + dt.timedelta(minutes=5 * i), c - 0.1, c + 0.2, c - 0.3, c) for i, c in enumerate(close.tolist())]
+    return spark.createDataFrame(rows, "feed string, symbol string, time timestamp, open double, high double, low double, close double")
+
+
+def test_backtest_equals_single_forecasts_and_ignores_later_bars(spark):
+    bars, preset = _test_bars(spark), cm.PRESETS["day"]
+    found = {(r.symbol, str(r.as_of_date)): r for r in cm.backtest(bars, preset).collect()}
+    assert {day for _, day in found} == {"2024-07-01", "2024-07-02", "2024-07-03", "2024-07-04"}
+    as_of = dt.datetime(2024, 7, 3, 14, 30)
+    for use_actuals in (False, True):
+        single = cm.cascade_forecast(bars, as_of, preset, use_actuals=use_actuals)
+        for r in cm.held_out_scores(single.forecast).collect():
+            row = found[r.symbol, "2024-07-03"]
+            assert r.n == row.n == 100 and np.isclose(r.mse, row.mse_known if use_actuals else row.mse)
+        single.release()
+    earlier = cm.backtest(bars.where("time < '2024-07-04' and symbol = 'A'"), preset).collect()
+    assert len(earlier) == 3 and all(np.isclose(r.mse, found["A", str(r.as_of_date)].mse) for r in earlier)
+    closes = [r.close for r in bars.where("symbol = 'A' and time > '2024-07-02' and time < '2024-07-04'").orderBy("time").collect()]
+    naive = np.mean((np.array(closes[-100:]) - closes[-101]) ** 2)
+    assert np.isclose(found["A", "2024-07-03"].mse_naive, naive)
+
+
+def test_blend_scores_equal_direct_ones(spark):
+    rng = np.random.default_rng(2)
+    times = [dt.datetime(2024, 7, 1, 0, 5 * i, tzinfo=dt.timezone.utc) for i in range(10)]
+    y = rng.normal(size=10)
+    made = {name: y + rng.normal(size=10) * spread for name, spread in (("day", 1.0), ("month", 0.5), ("quarter", 2.0))}
+
+    def frame(values, column):
+        return spark.createDataFrame([("f", "S", t, float(v)) for t, v in zip(times, values)], f"feed string, symbol string, time timestamp, {column} double")
+
+    forecasts = {name: frame(v[: 8 if name == "month" else 10], "yhat") for name, v in made.items()}
+    rows = cm.blend_scores(forecasts, frame(y, "y")).collect()
+    assert len(rows) == 66 and sum(r.best for r in rows) == 1 and {r.n for r in rows} == {8}
+    for r in rows:
+        mixed = (r.day_pct * made["day"] + r.month_pct * made["month"] + r.quarter_pct * made["quarter"])[:8] / 100
+        mse = np.mean((y[:8] - mixed) ** 2)
+        assert np.isclose(r.mse, mse) and np.isclose(r.r2, 1 - mse / np.var(y[:8]))
+        assert not r.best or r.mse == min(x.mse for x in rows)
+    best = spark.createDataFrame([r for r in rows if r.best]).select("feed", "symbol", "day_pct", "month_pct", "quarter_pct")
+    assert cm.blend_by_weights(forecasts, best).count() == 8
+
+
+def test_best_blend_is_published_once(spark, odd, out_dir):
+    scores = forecasts.weighted_blend_scores(spark, odd, out_dir)
+    series = scores.select("feed", "symbol").distinct().count()
+    assert scores.count() == 66 * series > 0 and scores.where("best").count() == series
+    path = table_path(spark, odd, "published_blend", out_dir)
+    published = spark.read.parquet(path).count()
+    forecasts.weighted_blend_scores(spark, odd, out_dir)
+    assert 0 < published == spark.read.parquet(path).count() <= 12 * series
+
+
+def test_blend_counts_the_forecasts_present(spark):
+    t = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    part = spark.createDataFrame([("f", "S", t, 1.0, 0.0, 2.0)], "feed string, symbol string, time timestamp, yhat double, yhat_lower double, yhat_upper double")
+    rows = cm.blend({"day": part, "month": part.withColumn("yhat", F.lit(4.0)), "quarter": part.limit(0)}, {"day": 0.5, "month": 0.25, "quarter": 0.25}).collect()
+    assert [(r.yhat, r.sources) for r in rows] == [(2.0, 2)]
