@@ -7,10 +7,12 @@ The earliest point in each register is the signature: two texts agree in a regis
 with the probability of their weighted Jaccard similarity.  Texts that agree in a band
 of registers are compared in full.
 
-Within a band, texts meet few representatives first.  Texts that stay apart from others
-in their band meet more representatives in each further round, until every pair that
-could still join two classes has met.  Pairs whose sketches differ too much for a link
-are left out before any text is fetched.
+Within a band, each text is first compared with a representative, and what stays apart
+from it with further ones: that joins most of a class at a cost that grows with its size
+alone.  What is left apart is then settled in full.  Of a text, the shingles that no other
+text near it has bound how similar it can be to any of them; most texts are ruled out by
+that bound, others by sketches, and the rest is compared with every text of another class
+in its band.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm.common import stored
@@ -32,8 +34,10 @@ BANDS, ROWS = 20, 5
 REGISTERS = BANDS * ROWS
 #: Bins of a sketch, and texts of a band whose sketches are compared at once.
 BINS = BLOCK = 256
-#: Growth of the number of representatives from round to round.
-WIDEN = 16
+#: Representatives that the texts of a band are compared with, one after the other.
+REPRESENTATIVES = 3
+#: Part of the shingles of two texts together that similar ones share.
+SHARED = SIMILAR / (1 + SIMILAR)
 
 
 def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,26 +123,40 @@ def may_link(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of texts that may link, from blocks of texts that share a band.
-
-    Only the first band that two texts share gives their pair.
-    """
+    """Pairs of texts that may link, from blocks of texts that share a band."""
     for batch in batches:
         for row in batch.itertuples(index=False):
             a, b = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, BINS) for s in (row.sketch_a, row.sketch_b))
-            i, j = np.nonzero(may_link(a, b) & (row.root_a[:, None] != row.root_b[None]))
-            a, b = (np.frombuffer(b"".join(k), np.int64).reshape(-1, BANDS) for k in (row.keys_a, row.keys_b))
-            shared = a[i] == b[j]
-            here = a[i, shared.argmax(axis=1)] == row.band
-            a, b = row.node_a[i[here]], row.node_b[j[here]]
-            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            needed = SHARED * (row.size_a[:, None] + row.size_b[None]) - 1e-6
+            able = (row.known_a[:, None] >= needed) & (row.known_b[None] >= needed) & (row.root_a[:, None] != row.root_b[None])
+            at, to = np.flatnonzero(able.any(axis=1)), np.flatnonzero(able.any(axis=0))
+            i, j = np.nonzero(may_link(a[at], b[to]) & able[np.ix_(at, to)])
+            x, y = row.node_a[at[i]], row.node_b[to[j]]
+            yield pd.DataFrame({"a": np.minimum(x, y), "b": np.maximum(x, y)})
+
+
+def _shingle_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for first, texts in chunks(batch["text"].tolist()):
+            text, shingle, count = shingles(texts)
+            yield pd.DataFrame({"node": batch["node"].to_numpy()[first + text], "shingle": shingle.view(np.int64), "n": count})
 
 
-def _blocks(ranked: DataFrame, side: str) -> DataFrame:
-    """Texts of each band in groups of at most ``BLOCK``."""
-    blocks = ranked.groupBy("band", F.floor((F.col("_rank") - 1) / BLOCK).alias("_block")).agg(
-        F.collect_list(F.struct("node", "root", "sketch", "keys")).alias("_texts"))
-    return blocks.select("band", *[F.col(f"_texts.{c}").alias(f"{c}_{side}") for c in ("node", "root", "sketch", "keys")])
+def known_shingles(texts: DataFrame) -> DataFrame:
+    """node, size (shingles of its text) and known: those of them that another text of ``texts`` has as well."""
+    holders = texts.mapInPandas(_shingle_rows, "node long, shingle long, n long").groupBy("shingle").agg(
+        F.min("node").alias("node"), F.max("node").alias("_other"), F.sum("n").alias("n"))
+    alone = holders.where(F.col("node") == F.col("_other")).groupBy("node").agg(F.sum("n").alias("_alone"))
+    return texts.select("node", "size").join(alone, "node", "left").select(
+        "node", "size", (F.col("size") - F.coalesce("_alone", F.lit(0))).alias("known"))
+
+
+def _blocks(placed: DataFrame, side: str) -> DataFrame:
+    """Texts of each band, dealt to groups of about ``BLOCK``."""
+    columns = ["node", "root", "size", "known", "sketch"]
+    blocks = placed.groupBy("band", F.pmod(F.xxhash64("node", F.lit(5)), F.ceil(F.col("n") / BLOCK)).alias(f"block_{side}")).agg(
+        F.collect_list(F.struct(*columns)).alias("_texts"))
+    return blocks.select("band", f"block_{side}", *[F.col(f"_texts.{c}").alias(f"{c}_{side}") for c in columns])
 
 
 def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,7 +171,7 @@ def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             some = np.isfinite(times[:, 0])
             yield pd.DataFrame({"node": batch["node"].to_numpy()[first:first + len(texts)],
                                 "bands": [list(b) if ok else [] for b, ok in zip(band.view(np.int64), some)],
-                                "keys": [b.tobytes() for b in band],
+                                "size": np.bincount(counted[0], counted[2], len(texts)).astype(np.int64),
                                 "sketch": [s.tobytes() for s in sketches(*counted, len(texts))]})
 
 
@@ -178,6 +196,20 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[near, ["a", "b"]]
 
 
+def _joined(pairs: DataFrame, texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """``labels`` (node, root) after joining the classes of all ``pairs`` whose texts are similar."""
+    both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
+    links = stored(both.mapInPandas(_compare, "a long, b long"), "links")
+    if links.isEmpty():
+        return labels
+    links = (links.join(labels.select(F.col("node").alias("a"), F.col("root").alias("_a")), "a")
+             .join(labels.select(F.col("node").alias("b"), F.col("root").alias("_b")), "b")
+             .where("_a <> _b").select(F.col("_a").alias("a"), F.col("_b").alias("b")))
+    merged = connected_components(links).select(F.col("node").alias("root"), F.col("root").alias("_to"))
+    return stored(labels.join(merged, "root", "left").select("node", F.coalesce("_to", "root").alias("root")), "labels")
+
+
 def near_duplicate_classes(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """One row per document: ``id_col``, class_id and n_texts.
 
@@ -188,7 +220,8 @@ def near_duplicate_classes(docs: DataFrame, text_col: str = "text", id_col: str
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("_id"), text.alias("text"), F.xxhash64(text).alias("node"))
-    banded = stored(rows.select("node", "text").mapInPandas(_bands, "node long, bands array<long>, keys binary, sketch binary"), "bands")
+    banded = stored(rows.select("node", "text").mapInPandas(_bands, "node long, bands array<long>, size long, sketch binary")
+                    .dropDuplicates(["node"]), "bands")
     members = banded.select("node", F.explode("bands").alias("band")).distinct()
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(shared, "band"), "shared-bands")
@@ -196,37 +229,36 @@ def near_duplicate_classes(docs: DataFrame, text_col: str = "text", id_col: str
     company = members.groupBy("node").agg(F.sum("n").alias("company"))
     members = stored(members.select("band", "node").join(company, "node"), "band-members")
     nodes = members.select("node").distinct()
-    texts = stored(rows.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "texts")
-    sketched = stored(banded.select("node", "keys", "sketch").join(nodes, "node", "left_semi").dropDuplicates(["node"]), "sketches")
+    texts = rows.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+    texts = stored(texts.join(banded.select("node", "size"), "node"), "texts")
     labels = nodes.withColumn("root", F.col("node"))
-    tested, wide = None, 0
-    while True:
-        placed = members.join(labels, "node")
-        open_bands = stored(placed.groupBy("band").agg(F.min("root").alias("_low"), F.max("root").alias("_high"), F.count("*").alias("n"))
-                            .where("_low < _high").select("band", "n"), "open-bands")
-        widest = open_bands.agg(F.max("n")).first()[0]
-        if widest is None or widest <= wide:
-            break
-        wide = max(1, wide * WIDEN)
-        placed = placed.join(open_bands.select("band"), "band").join(sketched, "node")
-        # The same order in every band, so that a group of copies has few representatives.
-        first = Window.partitionBy("band").orderBy(F.desc("company"), "node")
-        ranked = placed.withColumn("_rank", F.row_number().over(first))
-        blocks = _blocks(ranked, "a").join(_blocks(ranked.where(F.col("_rank") <= wide), "b"), "band")
-        pairs = blocks.mapInPandas(_meet, "a long, b long").distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        tested = pairs if tested is None else tested.union(pairs)
-        both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
-        links = stored(both.mapInPandas(_compare, "a long, b long"), "links")
-        if links.isEmpty():
-            continue
-        links = (links.join(labels.select(F.col("node").alias("a"), F.col("root").alias("_a")), "a")
-                 .join(labels.select(F.col("node").alias("b"), F.col("root").alias("_b")), "b").select(F.col("_a").alias("a"), F.col("_b").alias("b")))
-        merged = connected_components(links).select(F.col("node").alias("root"), F.col("root").alias("_to"))
-        labels = stored(labels.join(merged, "root", "left").select("node", F.coalesce("_to", "root").alias("root")), "labels")
+
+    apart = members
+    for _ in range(REPRESENTATIVES):
+        first = stored(apart.groupBy("band").agg(F.max_by("node", F.struct("company", "node")).alias("_first")), "representatives")
+        met = apart.join(first, "band")
+        pairs = met.where("node <> _first").select(F.least("node", "_first").alias("a"), F.greatest("node", "_first").alias("b")).distinct()
+        labels = _joined(pairs, texts, labels)
+        of_first = labels.select(F.col("node").alias("_first"), F.col("root").alias("_root"))
+        met = met.join(of_first, "_first").join(labels, "node")
+        apart = stored(met.where("root <> _root").select("band", "node", "company"), "apart")
+    # What lies apart from the last representatives, or from any before, may still belong to another class of its band.
+    classes = members.join(labels, "node")
+    mixed = classes.groupBy("band").agg(F.mode("root").alias("_main"), F.min("root").alias("_low"), F.max("root").alias("_high")).where("_low < _high")
+    mixed = stored(classes.join(mixed.select("band", "_main"), "band").select("band", "node", "root", "_main"), "mixed-bands")
+    known = known_shingles(texts.join(mixed.select("node").distinct(), "node", "left_semi"))
+    smallest = mixed.join(known, "node").groupBy("band").agg(F.min("size").alias("_smallest"))
+    needed = SHARED * (F.col("size") + F.greatest(F.col("_smallest"), SIMILAR * F.col("size"))) - 1e-6
+    able = stored(mixed.join(known, "node").join(smallest, "band").where(F.col("known") >= needed).drop("_smallest"), "able")
+    others = able.where("root <> _main")
+    able = able.join(able.groupBy("band").agg(F.count("*").alias("n")), "band").join(banded.select("node", "sketch"), "node")
+    others = others.join(others.groupBy("band").agg(F.count("*").alias("n")), "band").join(banded.select("node", "sketch"), "node")
+    right = stored(_blocks(others, "b"), "blocks")
+    # Every block of a band meets each block of texts outside its main class, in a task of its own.
+    turns = right.select("band", "block_b")
+    left = _blocks(able.join(turns.select("band").distinct(), "band", "left_semi"), "a").join(turns, "band")
+    pairs = left.join(right, ["band", "block_b"]).mapInPandas(_meet, "a long, b long").distinct()
+    labels = _joined(pairs, texts, labels)
     placed = rows.select("_id", "node").join(labels, "node", "left").select("_id", "node", F.coalesce("root", "node").alias("root"))
     placed = stored(placed, "classes")
     classes = placed.groupBy("root", "node").agg(F.min("_id").alias("_id")).groupBy("root").agg(

@@ -85,6 +85,37 @@ def test_classes(spark):
     assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == {i: find(i) for i in range(len(texts))}
 
 
+def test_large_group_of_varied_copies(spark):
+    """Many copies lie near the limit, some of them similar only to other copies."""
+    rng = np.random.default_rng(9)
+    base = words(rng, 120)
+    copies = [base]
+    for k in range(500):
+        copy = list(base if k % 5 else copies[int(rng.integers(0, len(copies)))])
+        for at in rng.choice(120, int(rng.integers(1, 6)), replace=False):
+            copy[at] = f"edit{k}"
+        copies.append(copy)
+    texts = [" ".join(c) for c in copies]
+    bags = [Counter(tuple(c[i:i + 5]) for i in range(116)) for c in copies]
+    root = list(range(len(texts)))
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i in range(len(texts)):
+        for j in range(i):
+            if find(i) != find(j) and sum((bags[i] & bags[j]).values()) >= 0.8 * sum((bags[i] | bags[j]).values()):
+                x, y = sorted((find(i), find(j)))
+                root[y] = x
+    expected = [find(i) for i in range(len(texts))]
+    assert len(set(expected)) > 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
+    assert sum(found[i] == expected[i] for i in range(len(texts))) >= 0.99 * len(texts)
+
+
 def test_odd_rows(odd_docs):
     assert near_duplicate_classes(odd_docs).count() == odd_docs.count()
     assert near_duplicate_classes(odd_docs.limit(0)).count() == 0
