@@ -34,6 +34,8 @@ BANDS, ROWS = 20, 5
 REGISTERS = BANDS * ROWS
 #: Bins of a sketch, and texts of a band whose sketches are compared at once.
 BINS = BLOCK = 256
+#: Shingles from which on a text counts for more than one in a block.
+LONG = 4_096
 #: Representatives that the texts of a band are compared with, one after the other.
 REPRESENTATIVES = 3
 #: Part of the shingles of two texts together that similar ones share.
@@ -95,13 +97,15 @@ def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, n_texts
     return times
 
 
-def sketches(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, n_texts: int) -> np.ndarray:
-    """A byte for the smallest hash in each of ``BINS`` bins of each text, 0 for an empty bin.
-
-    Every copy of a shingle has a hash of its own.
-    """
+def elements(shingle: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """A hash for every copy of each shingle, so that multisets compare as sets."""
     copy = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    h = mix(mix(np.repeat(shingle, count)) + copy.astype(np.uint64))
+    return mix(mix(np.repeat(shingle, count)) + copy.astype(np.uint64))
+
+
+def sketches(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, n_texts: int) -> np.ndarray:
+    """A byte for the smallest hash in each of ``BINS`` bins of each text, 0 for an empty bin."""
+    h = elements(shingle, count)
     least = np.full(n_texts * BINS, 2**64 - 1, np.uint64)
     np.minimum.at(least, np.repeat(text, count) * BINS + (h % np.uint64(BINS)).astype(np.int64), h)
     codes = np.where(least < 2**64 - 1, mix(least) % np.uint64(255) + np.uint64(1), np.uint64(0))
@@ -123,16 +127,32 @@ def may_link(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of texts that may link, from blocks of texts that share a band."""
+    """Pairs of classes that a link joins, from blocks of texts that share a band."""
     for batch in batches:
         for row in batch.itertuples(index=False):
             a, b = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, BINS) for s in (row.sketch_a, row.sketch_b))
             needed = SHARED * (row.size_a[:, None] + row.size_b[None]) - 1e-6
             able = (row.known_a[:, None] >= needed) & (row.known_b[None] >= needed) & (row.root_a[:, None] != row.root_b[None])
             at, to = np.flatnonzero(able.any(axis=1)), np.flatnonzero(able.any(axis=0))
-            i, j = np.nonzero(may_link(a[at], b[to]) & able[np.ix_(at, to)])
-            x, y = row.node_a[at[i]], row.node_b[to[j]]
-            yield pd.DataFrame({"a": np.minimum(x, y), "b": np.maximum(x, y)})
+            near = np.nonzero(may_link(a[at], b[to]) & able[np.ix_(at, to)])
+            links = set()
+            for i, j in zip(at[near[0]], to[near[1]]):
+                roots = min(row.root_a[i], row.root_b[j]), max(row.root_a[i], row.root_b[j])
+                if roots not in links:
+                    shared = len(np.intersect1d(np.frombuffer(row.elements_a[i], np.uint64), np.frombuffer(row.elements_b[j], np.uint64), assume_unique=True))
+                    if shared >= SIMILAR * (row.size_a[i] + row.size_b[j] - shared):
+                        links.add(roots)
+            yield pd.DataFrame(sorted(links), columns=["a", "b"])
+
+
+def _details(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for first, texts in chunks(batch["text"].tolist()):
+            text, shingle, count = shingles(texts)
+            each, owner = elements(shingle, count), np.repeat(text, count)
+            yield pd.DataFrame({"node": batch["node"].to_numpy()[first:first + len(texts)],
+                                "sketch": [s.tobytes() for s in sketches(text, shingle, count, len(texts))],
+                                "elements": [e.tobytes() for e in np.split(each, np.searchsorted(owner, np.arange(1, len(texts))))]})
 
 
 def _shingle_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -151,10 +171,12 @@ def known_shingles(texts: DataFrame) -> DataFrame:
         "node", "size", (F.col("size") - F.coalesce("_alone", F.lit(0))).alias("known"))
 
 
-def _blocks(placed: DataFrame, side: str) -> DataFrame:
-    """Texts of each band, dealt to groups of about ``BLOCK``."""
-    columns = ["node", "root", "size", "known", "sketch"]
-    blocks = placed.groupBy("band", F.pmod(F.xxhash64("node", F.lit(5)), F.ceil(F.col("n") / BLOCK)).alias(f"block_{side}")).agg(
+def _blocks(placed: DataFrame, details: DataFrame, side: str) -> DataFrame:
+    """Texts of each band, dealt to groups of about ``BLOCK``, or fewer where texts are long."""
+    columns = ["node", "root", "size", "known", "sketch", "elements"]
+    weight = F.sum(F.greatest("size", F.lit(LONG))) / (BLOCK * LONG)
+    placed = placed.join(placed.groupBy("band").agg(F.ceil(weight).alias("_n")), "band").join(details, "node")
+    blocks = placed.groupBy("band", F.pmod(F.xxhash64("node", F.lit(5)), F.col("_n")).alias(f"block_{side}")).agg(
         F.collect_list(F.struct(*columns)).alias("_texts"))
     return blocks.select("band", f"block_{side}", *[F.col(f"_texts.{c}").alias(f"{c}_{side}") for c in columns])
 
@@ -171,8 +193,7 @@ def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             some = np.isfinite(times[:, 0])
             yield pd.DataFrame({"node": batch["node"].to_numpy()[first:first + len(texts)],
                                 "bands": [list(b) if ok else [] for b, ok in zip(band.view(np.int64), some)],
-                                "size": np.bincount(counted[0], counted[2], len(texts)).astype(np.int64),
-                                "sketch": [s.tobytes() for s in sketches(*counted, len(texts))]})
+                                "size": np.bincount(counted[0], counted[2], len(texts)).astype(np.int64)})
 
 
 def similarities(left: list[str], right: list[str]) -> np.ndarray:
@@ -196,16 +217,21 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[near, ["a", "b"]]
 
 
-def _joined(pairs: DataFrame, texts: DataFrame, labels: DataFrame) -> DataFrame:
-    """``labels`` (node, root) after joining the classes of all ``pairs`` whose texts are similar."""
+def _similar(pairs: DataFrame, texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """The classes of those ``pairs`` whose texts are similar."""
     both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
-    links = stored(both.mapInPandas(_compare, "a long, b long"), "links")
+    links = both.mapInPandas(_compare, "a long, b long")
+    return (links.join(labels.select(F.col("node").alias("a"), F.col("root").alias("_a")), "a")
+            .join(labels.select(F.col("node").alias("b"), F.col("root").alias("_b")), "b")
+            .where("_a <> _b").select(F.col("_a").alias("a"), F.col("_b").alias("b")))
+
+
+def _joined(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """``labels`` (node, root) after joining the classes that ``links`` connect."""
+    links = stored(links, "links")
     if links.isEmpty():
         return labels
-    links = (links.join(labels.select(F.col("node").alias("a"), F.col("root").alias("_a")), "a")
-             .join(labels.select(F.col("node").alias("b"), F.col("root").alias("_b")), "b")
-             .where("_a <> _b").select(F.col("_a").alias("a"), F.col("_b").alias("b")))
     merged = connected_components(links).select(F.col("node").alias("root"), F.col("root").alias("_to"))
     return stored(labels.join(merged, "root", "left").select("node", F.coalesce("_to", "root").alias("root")), "labels")
 
@@ -220,7 +246,7 @@ def near_duplicate_classes(docs: DataFrame, text_col: str = "text", id_col: str
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("_id"), text.alias("text"), F.xxhash64(text).alias("node"))
-    banded = stored(rows.select("node", "text").mapInPandas(_bands, "node long, bands array<long>, size long, sketch binary")
+    banded = stored(rows.select("node", "text").mapInPandas(_bands, "node long, bands array<long>, size long")
                     .dropDuplicates(["node"]), "bands")
     members = banded.select("node", F.explode("bands").alias("band")).distinct()
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
@@ -228,7 +254,8 @@ def near_duplicate_classes(docs: DataFrame, text_col: str = "text", id_col: str
     # A text that many others vary has the most company, so it makes the best representative.
     company = members.groupBy("node").agg(F.sum("n").alias("company"))
     members = stored(members.select("band", "node").join(company, "node"), "band-members")
-    nodes = members.select("node").distinct()
+    # Stored first, so that Spark knows their size and needn't move all texts to meet few nodes.
+    nodes = stored(members.select("node").distinct(), "nodes")
     texts = rows.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
     texts = stored(texts.join(banded.select("node", "size"), "node"), "texts")
     labels = nodes.withColumn("root", F.col("node"))
@@ -238,7 +265,7 @@ def near_duplicate_classes(docs: DataFrame, text_col: str = "text", id_col: str
         first = stored(apart.groupBy("band").agg(F.max_by("node", F.struct("company", "node")).alias("_first")), "representatives")
         met = apart.join(first, "band")
         pairs = met.where("node <> _first").select(F.least("node", "_first").alias("a"), F.greatest("node", "_first").alias("b")).distinct()
-        labels = _joined(pairs, texts, labels)
+        labels = _joined(_similar(pairs, texts, labels), labels)
         of_first = labels.select(F.col("node").alias("_first"), F.col("root").alias("_root"))
         met = met.join(of_first, "_first").join(labels, "node")
         apart = stored(met.where("root <> _root").select("band", "node", "company"), "apart")
@@ -251,14 +278,13 @@ def near_duplicate_classes(docs: DataFrame, text_col: str = "text", id_col: str
     needed = SHARED * (F.col("size") + F.greatest(F.col("_smallest"), SIMILAR * F.col("size"))) - 1e-6
     able = stored(mixed.join(known, "node").join(smallest, "band").where(F.col("known") >= needed).drop("_smallest"), "able")
     others = able.where("root <> _main")
-    able = able.join(able.groupBy("band").agg(F.count("*").alias("n")), "band").join(banded.select("node", "sketch"), "node")
-    others = others.join(others.groupBy("band").agg(F.count("*").alias("n")), "band").join(banded.select("node", "sketch"), "node")
-    right = stored(_blocks(others, "b"), "blocks")
-    # Every block of a band meets each block of texts outside its main class, in a task of its own.
-    turns = right.select("band", "block_b")
-    left = _blocks(able.join(turns.select("band").distinct(), "band", "left_semi"), "a").join(turns, "band")
-    pairs = left.join(right, ["band", "block_b"]).mapInPandas(_meet, "a long, b long").distinct()
-    labels = _joined(pairs, texts, labels)
+    able = able.join(others.select("band").distinct(), "band", "left_semi")
+    details = stored(texts.join(able.select("node").distinct(), "node", "left_semi").select("node", "text")
+                     .mapInPandas(_details, "node long, sketch binary, elements binary"), "details")
+    right = stored(_blocks(others, details, "b"), "blocks")
+    # Every block of a band meets each block of texts outside its main class.
+    left = _blocks(able, details, "a").join(right.select("band", "block_b"), "band")
+    labels = _joined(left.join(right, ["band", "block_b"]).mapInPandas(_meet, "a long, b long").distinct(), labels)
     placed = rows.select("_id", "node").join(labels, "node", "left").select("_id", "node", F.coalesce("root", "node").alias("root"))
     placed = stored(placed, "classes")
     classes = placed.groupBy("root", "node").agg(F.min("_id").alias("_id")).groupBy("root").agg(
