@@ -177,7 +177,8 @@ def learn_toxicity(labelled: DataFrame, letters: np.ndarray, text_col: str = "te
             toxic = batch["toxic"].to_numpy(bool)
             for text, feature in features(batch["text"].tolist(), shared.value):
                 first = np.flatnonzero(np.diff(text, prepend=-1))
-                yield pd.DataFrame({"toxic": toxic[text[first]], "features": np.split(feature.astype(np.int32), first[1:]) if len(first) else []})
+                if len(first):
+                    yield pd.DataFrame({"toxic": toxic[text[first]], "features": np.split(feature.astype(np.int32), first[1:])})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

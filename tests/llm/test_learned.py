@@ -76,3 +76,13 @@ def test_mix_meets_targets(spark, sf001, odd_docs):
     assert mixing.mix_to_weights(odd_docs, labelled, {"a": 1.0}).count() == odd_docs.count()
     assert mixing.mix_to_weights(odd_docs, labelled.limit(0), {"a": 1.0}).where("rate <> 1").count() == 0
     assert mixing.mix_to_weights(odd_docs.limit(0), labelled, {"a": 1.0}).count() == 0
+
+
+def test_toxicity_learns_beside_texts_without_words(spark):
+    # Short texts made up for the test; a long row of blanks fills a chunk of its own.
+    rows = [("you rotten scoundrel", 1), ("a calm and sunny day", 0)] * 30 + [(" " * (1 << 20), 0), ("", 1), (None, 0), ("...", None)]
+    labelled = spark.createDataFrame(rows, "text string, toxic int").coalesce(1)
+    letters = toxicity.learn_letters(labelled)
+    marks = toxicity.learn_toxicity(labelled, letters)
+    scores = [r.s for r in labelled.select(toxicity.toxicity_score(F.col("text"), letters, marks).alias("s")).collect()]
+    assert min(scores[0:60:2]) > 0.3 > max(scores[1:60:2]) and scores[60:] == [0.0] * 4

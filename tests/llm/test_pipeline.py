@@ -17,7 +17,7 @@ def test_run(spark, sf001, documents):
 
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
 def test_stage_on_odd_rows(spark, sf001, odd_docs, name):
-    docs = odd_docs.withColumnRenamed("n_words", "score").selectExpr("*", "'de' as lang")
+    docs = odd_docs.withColumnRenamed("n_words", "score").selectExpr("*", "'de' as lang", "'x' as rate", "'y' as copies")
     stage = dict(corpus_pipeline.STAGES)[name]
     rows = stage(spark, docs, sf001).collect()
     assert len(rows) == (11 if name == "near_duplicates" else 14)
