@@ -8,8 +8,10 @@ is linear; the fit uses the distributed normal equations of ``linear``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from barlytics.functions.arrays import let
 from barlytics.models.linear import solve_ridge, sufficient_statistics
 
 N_FEATURES = 5
+#: Place of the close among the features.
+CLOSE = 3
 
 
 def flat_input(x: Column) -> Column:
@@ -52,3 +56,33 @@ def score_next_bar(models: DataFrame, sequences: DataFrame, length: int, series:
                      lambda acc, v: acc + v) / N_FEATURES
     return test.withColumn("_sq", sq).groupBy(*series).agg(
         F.count(F.lit(1)).alias("test_sequences"), F.avg("_sq").alias("val_mse"))
+
+
+def rolled_closes(sequences: DataFrame, length: int, steps: int, keys: Sequence[str]) -> DataFrame:
+    """Roll every sequence forward ``steps`` bars and add up its squared errors of close, in scaled units.
+
+    Needs ``x`` (the scaled window), ``beta`` and ``ahead`` (the scaled closes that
+    followed, ``steps`` at most).  All sequences of a batch advance together.  Returns keys, step and the sum
+    ``sse`` of each task's sequences.
+    """
+    keys, p = list(keys), 1 + N_FEATURES * length
+
+    def roll(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            window = np.array([np.concatenate(x) for x in batch["x"]])
+            beta = np.stack(batch["beta"].to_numpy()).reshape(-1, p, N_FEATURES)
+            known = np.full((len(batch), steps), np.nan)
+            for i, closes in enumerate(batch["ahead"]):
+                known[i, :len(closes)] = closes
+            errors = batch[keys].copy()
+            for k in range(steps):
+                following = beta[:, 0] + np.einsum("ni,nij->nj", window, beta[:, 1:])
+                errors[k + 1] = (following[:, CLOSE] - known[:, k]) ** 2
+                window = np.hstack([window[:, N_FEATURES:], following])
+            long = errors.melt(keys, var_name="step", value_name="sse").dropna(subset=["sse"])
+            yield long.groupby([*keys, "step"], as_index=False)["sse"].sum()
+
+    schema = ", ".join(f"`{c}` {sequences.schema[c].dataType.simpleString()}" for c in keys)
+    return sequences.select(*keys, "x", "beta", "ahead").mapInPandas(roll, f"{schema}, step int, sse double")

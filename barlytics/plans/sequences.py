@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlytics.config import table_path
 from barlytics.functions.clock import local_time
+from barlytics.models.autoregression import CLOSE, predict_next, rolled_closes
 from barlytics.models.autoregression import fit_next_bar as fit_next_bar_models
-from barlytics.models.autoregression import predict_next
 from barlytics.models.autoregression import score_next_bar as score_models
 from barlytics.operators import features as feat
 from barlytics.operators.metrics import score
@@ -144,3 +144,45 @@ def next_bar_sequence_forecast(spark: SparkSession, source_dir: str, out_dir: st
     out = feat.minmax_inverse(out, stats)
     out = out.withColumn("time", F.col("last_time") + F.make_dt_interval(mins=F.col("step") * step_minutes))
     return out.select(*SERIES, "step", "time", local_time("time", tz).alias("time_local"), *feat.FEATURES)
+
+
+def backtest_rollout(bars: DataFrame, length: int = LENGTH, steps: int = STEPS, train: float = 0.9, ridge: float = 1e-3) -> DataFrame:
+    """Errors of the roll-out from every test sequence, per series, scaling and step.
+
+    The model is fitted on features scaled by the range of the training bars (``train``)
+    and of all bars (``all``).  Step k is compared with the close of the k-th bar after the
+    sequence's input; ``mse_naive`` is the error of the input's last close.
+    """
+    following = Window.partitionBy(*SERIES).orderBy("time").rowsBetween(0, steps - 1)
+    seqs = feat.sliding_sequences(bars.withColumn("ahead", F.collect_list("close").over(following)), length, train)
+    seqs = seqs.select(*SERIES, "x", "y", "ahead", "split")
+
+    stats = feat.minmax_stats(bars, train).withColumn("scaling", F.lit("train")).unionByName(
+        feat.minmax_stats(bars, 1.0).withColumn("scaling", F.lit("all")))
+    low, span = (F.array(*[make(c) for c in feat.FEATURES]) for make in (
+        lambda c: F.col(f"min_{c}"), lambda c: F.col(f"max_{c}") - F.col(f"min_{c}")))
+    stats = stats.select(*SERIES, "scaling", low.alias("low"), span.alias("span"))
+
+    def scaled(value: Column, at: Column | int) -> Column:
+        return F.when(F.get("span", at) == 0, F.lit(0.0)).otherwise((value - F.get("low", at)) / F.get("span", at))
+
+    keyed = [*SERIES, "scaling"]
+    inputs = seqs.join(stats, SERIES).withColumns({
+        "x": F.transform("x", lambda bar: F.transform(bar, scaled)), "y": F.transform("y", scaled),
+        "ahead": F.transform("ahead", lambda close: scaled(close, F.lit(CLOSE)))})
+    models = fit_next_bar_models(inputs, length, keyed, ridge).select(*keyed, "beta")
+    errors = rolled_closes(inputs.where("split = 'test'").join(models, keyed), length, steps, keyed)
+    errors = errors.groupBy(*keyed, "step").agg(F.sum("sse").alias("sse"))
+
+    # What doesn't depend on the scaling is computed once for both.
+    test = seqs.where("split = 'test'").select(*SERIES, F.element_at("x", -1)[CLOSE].alias("last"), F.posexplode("ahead").alias("_at", "close"))
+    naive = test.groupBy(*SERIES, (F.col("_at") + 1).alias("step")).agg(
+        F.count("*").alias("n"), F.avg((F.col("close") - F.col("last")) ** 2).alias("mse_naive"))
+    unit = F.get("span", F.lit(CLOSE))
+    return errors.join(naive, [*SERIES, "step"]).join(stats, keyed).select(
+        *keyed, "step", "n", (F.col("sse") / F.col("n") * unit * unit).alias("mse_close"), "mse_naive")
+
+
+def next_bar_backtest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How the next-bar model's roll-out would have done on held-out bars, in price units."""
+    return backtest_rollout(clean_bars_5m(spark, source_dir, out_dir))

@@ -48,11 +48,15 @@ def mask_live_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def weigh_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents with ``copies``: how often to read each for the target shares of languages."""
+    """All documents with ``rate`` and ``copies``: how often to read each for the target shares of languages.
+
+    Columns of these names that documents already have are replaced.
+    """
+    docs = docs.drop("rate", "copies").withColumn("_row", own_key())
     labelled = jobs.labelled_documents(docs, read_table(spark, folder, "labels"))
-    mixed = mixing.mix_to_weights(docs, labelled, jobs.LANGUAGE_WEIGHTS, domain_col="lang")
-    rates = mixed.groupBy(F.col("doc_id").alias("_id")).agg(F.max("rate").alias("rate"), F.max("copies").alias("copies"))
-    return docs.join(rates, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+    mixed = mixing.mix_to_weights(docs, labelled, jobs.LANGUAGE_WEIGHTS, id_col="_row", domain_col="lang")
+    rates = mixed.groupBy(F.col("_row").alias("_rated")).agg(F.max("rate").alias("rate"), F.max("copies").alias("copies"))
+    return docs.join(rates, F.col("_row").eqNullSafe(F.col("_rated")), "left").drop("_row", "_rated")
 
 
 STAGES = [

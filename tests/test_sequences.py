@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from barlytics.operators import features as feat
 from barlytics.operators.filters import lookback_bounds, months_back
 from barlytics.operators.metrics import score
 from barlytics.operators.ordering import holdout_split
+from barlytics.plans.sequences import backtest_rollout
 
 COLS = "feed string, symbol string, time timestamp, open double, high double, low double, close double, volume double"
 T0 = dt.datetime(2024, 1, 3, 0, 0)  # a Wednesday
@@ -122,3 +124,19 @@ def test_next_bar_model_recovers_planted_rule_and_rollout_matches_numpy(spark):
         nxt = (np.concatenate([[1.0], np.ravel(w)]) @ beta).tolist()
         assert np.allclose(r.pred, nxt, atol=1e-9)
         w = w[1:] + [nxt]
+
+
+def test_rollout_backtest_against_a_plain_loop(spark):
+    """A series that follows its last three bars exactly is forecast exactly; naive errors match a loop."""
+    n, length, steps = 80, 3, 4
+    close = [10 + 5 * math.sin(0.7 * i) for i in range(n)]
+    start = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    rows = [("f", s, start + dt.timedelta(minutes=5 * i), c, c + 1, c - 1, c, 0.0) for s, m in (("S", n), ("short", 3)) for i, c in enumerate(close[:m])]
+    bars = spark.createDataFrame(rows, "feed string, symbol string, time timestamp, open double, high double, low double, close double, volume double")
+    found = backtest_rollout(bars, length, steps, ridge=1e-9).collect()
+    assert {(r.symbol, r.scaling, r.step) for r in found} == {("S", s, k) for s in ("train", "all") for k in range(1, steps + 1)}
+    first = length + int(0.9 * (n - length))
+    for r in found:
+        errors = [(close[i + r.step - 1] - close[i - 1]) ** 2 for i in range(first, n) if i + r.step - 1 < n]
+        assert r.n == len(errors) and np.isclose(r.mse_naive, np.mean(errors)) and r.mse_close < 1e-6
+    assert len({(r.step, r.n, r.mse_naive) for r in found}) == steps
