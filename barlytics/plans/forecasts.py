@@ -11,10 +11,11 @@ from barlytics.config import table_path
 from barlytics.models import cascade as cm
 from barlytics.models.additive import DAILY, WEEKLY, YEARLY, AdditiveSpec, fit_additive, predict_additive
 from barlytics.models.additive import forecast_components as components
+from barlytics.models.next_session import forecast_next_session, session_features
 from barlytics.operators.filters import time_range
 from barlytics.operators.metrics import score
 from barlytics.operators.ordering import holdout_split
-from barlytics.plans.landing import clean_bars_5m, clean_daily_prices, clean_live_bars_5m
+from barlytics.plans.landing import CLEAN_LIVE_BARS_5M_SQL, clean_bars_5m, clean_daily_prices, clean_live_bars_5m
 from barlytics.sources.tables import keyed_append, overwrite_table
 
 SERIES = ["feed", "symbol"]
@@ -221,3 +222,42 @@ def daily_volume_forecast(spark: SparkSession, source_dir: str, out_dir: str | N
     overwrite_table(score(out.join(held, ["ticker", "date"]), ["ticker"]),
                     table_path(spark, source_dir, "daily_close_forecast_scores", out_dir))
     return out
+
+
+def next_session_forecast(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast the next trading session of each live series; test sessions are scored per series and price.
+
+    The forecasts are written first, so that scoring them fits no model again.
+    """
+    sessions = session_features(clean_live_bars_5m(spark, source_dir, out_dir))
+    forecast = overwrite_table(forecast_next_session(sessions), table_path(spark, source_dir, "next_sessions", out_dir))
+    prices = F.inline(F.array(*[F.struct(F.lit(p).alias("price"), F.col(f"next_{p}").alias("y"), F.col(f"forecast_{p}").alias("yhat"))
+                                for p in ("open", "high", "low", "close")]))
+    tested = forecast.where("split = 'test'").select(*SERIES, prices)
+    overwrite_table(score(tested, [*SERIES, "price"]), table_path(spark, source_dir, "next_session_scores", out_dir))
+    return forecast
+
+
+# Reference SQL (DuckDB dialect) for the tests.
+
+#: What the next-session forecast learns from: each session's moves, late volume, successor and split.
+NEXT_SESSION_FEATURES_SQL = f"""
+WITH bars AS (
+  SELECT *, avg(volume) OVER (PARTITION BY feed, symbol ORDER BY time RANGE BETWEEN INTERVAL 3599 SECONDS PRECEDING AND CURRENT ROW) AS late,
+         clock >= '22:00' OR clock < '07:00' AS asia, clock >= '13:00' AND clock < '20:00' AS us
+  FROM ({CLEAN_LIVE_BARS_5M_SQL})
+), sessions AS (
+  SELECT feed, symbol, trade_date, arg_min(open, time) AS o, max(high) AS h, min(low) AS l, arg_max(close, time) AS c,
+         round(arg_max(close, time) FILTER (WHERE asia) - arg_min(open, time) FILTER (WHERE asia), 3) AS asia_delta,
+         round(arg_max(close, time) FILTER (WHERE us) - arg_min(open, time) FILTER (WHERE us), 3) AS us_delta,
+         avg(close - open) AS avg_delta, arg_max_null(late, time) AS avg_volume
+  FROM bars GROUP BY ALL
+), placed AS (
+  SELECT *, row_number() OVER w AS place, count(*) OVER (PARTITION BY feed, symbol) - 1 AS followed
+  FROM sessions WINDOW w AS (PARTITION BY feed, symbol ORDER BY trade_date)
+)
+SELECT feed, symbol, trade_date, CASE WHEN place > followed THEN 'next' WHEN place <= followed * 9 // 10 THEN 'train' ELSE 'test' END AS split,
+       c AS day_close, asia_delta, us_delta, round(c - o, 3) AS delta, round(lag(c - o) OVER w, 3) AS prev_delta, avg_delta, avg_volume,
+       lead(o) OVER w AS next_open, lead(h) OVER w AS next_high, lead(l) OVER w AS next_low, lead(c) OVER w AS next_close
+FROM placed WINDOW w AS (PARTITION BY feed, symbol ORDER BY trade_date)
+"""
