@@ -13,6 +13,8 @@ from barlytics.config import checkpoint_dir
 #: ASCII capitals and their small letters; other letters keep their case.
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SMALL = CAPITALS.lower()
+#: Most keys that ``join_counted`` sends to every task.
+CROWDED = 1000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,6 +33,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_counted(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """``rows`` joined with ``keys``, which hold each key once and in ``n`` at least how many of the rows have it.
+
+    Keys that hold more than a ``CROWDED``th of all rows each can't be more than ``CROWDED``.
+    They are sent to the rows; only rows of other keys are dealt out by key, which spreads
+    them evenly.  Both tables are read more than once and should be stored ones.
+    """
+    crowded = F.col("n") > (keys.agg(F.sum("n")).first()[0] or 0) / CROWDED
+    few = keys.where(crowded)
+    rest = rows.join(F.broadcast(few.select(on)), on, "left_anti")
+    return rows.join(F.broadcast(few), on).unionByName(rest.join(keys.where(~crowded), on))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, which is computed once however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))

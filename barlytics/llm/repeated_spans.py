@@ -2,11 +2,12 @@
 
 Each string of ``LENGTH`` bytes has an anchor: the place within it whose short byte
 string has the smallest hash.  Equal strings have equal anchors at equal distances, so
-only places around anchors that occur again need a look, and sorting them by anchor
-brings all equal strings into one task.  There the strings are compared by hashes of
-their full length.  Anchors with many places, such as those in a licence text, would be
-too much for one task: there equal surroundings are counted first, and then the strings
-of the different ones.  Equal texts are handled as one text that is repeated as a whole.
+only anchors that occur again need a look.  Where all bytes around an anchor occur again,
+as within a copied passage, their hash alone tells so and no text is moved.  Only
+surroundings that differ, as at the ends of a passage, are fetched, once each, and compared
+by hashes of all their strings.  Passages that a large part of all texts share don't gather
+in one task: see ``join_counted``.  Equal texts are handled as one text that is repeated as
+a whole.
 """
 
 from __future__ import annotations
@@ -20,33 +21,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barlytics.llm.common import stored
-from barlytics.llm.tokens import BASE, INVERSE, chunks, mix, powers
+from barlytics.llm.common import join_counted, stored
+from barlytics.llm.tokens import BASE, CHUNK, INVERSE, mix, powers
 
 LENGTH = 200
 #: Bytes that an anchor's hash covers.
 GRAM = 32
 WINDOW = LENGTH - GRAM + 1
-#: Places of one anchor that are looked at together in one task at most.
+#: Different surroundings of one anchor that are compared together in one task at most.
 TOGETHER = 2000
+PLACE = "anchor long, kind long, node long, first long, last long"
 
 
-def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)))])
+
+
+def string_hashes(sums: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` bytes from each place on."""
-    if len(data) < length:
+    if len(sums) <= length:
         return np.zeros(0, np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)))])
-    return mix((sums[length:] - sums[:-length]) * powers(INVERSE, len(data) - length + 1))
+    return mix((sums[length:] - sums[:-length]) * powers(INVERSE, len(sums) - length))
+
+
+def overlapping_pieces(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+    """UTF-8 texts in groups of about ``CHUNK`` bytes: index of the text, place in it, and bytes of each piece.
+
+    A longer text is cut so that each of its strings lies whole in exactly one piece.
+    """
+    owners, places, group, size = [], [], [], 0
+    for i, text in enumerate(texts):
+        raw = text.encode("utf-8", "surrogatepass")
+        for begin in range(0, len(raw) - LENGTH + 1, CHUNK):
+            piece = raw[begin:begin + CHUNK + LENGTH - 1]
+            if group and size + len(piece) > CHUNK:
+                yield np.array(owners), np.array(places), group
+                owners, places, group, size = [], [], [], 0
+            owners.append(i)
+            places.append(begin)
+            group.append(piece)
+            size += len(piece)
+    if group:
+        yield np.array(owners), np.array(places), group
 
 
 def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Runs of consecutive strings with one anchor: text, hash of the anchor, first and last start in the text."""
+    """Runs of consecutive strings with one anchor: text, hashes of the anchor and of all bytes of the run, first and last start."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     begins = np.cumsum(sizes) - sizes
-    grams = string_hashes(data, GRAM)
-    if len(data) < LENGTH:
-        return (np.zeros(0, np.int64),) * 4
+    sums = prefix_sums(data)
+    grams = string_hashes(sums, GRAM)
     least = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
     width = 1
     while 2 * width <= WINDOW:
@@ -58,50 +83,45 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     text, at = text[start], at[start]
     first = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 0) | (np.diff(text) != 0)])[:len(at)])
     last = np.append(first[1:], len(at))[:len(first)] - 1
-    return text[first], grams[at[first]].view(np.int64), start[first] - begins[text[first]], start[last] - begins[text[first]]
+    text, low, high = text[first], start[first], start[last]
+    kind = mix((sums[high + LENGTH] - sums[low]) * powers(INVERSE, len(sums))[low])
+    return text, grams[at[first]].view(np.int64), kind.view(np.int64), low - begins[text], high - begins[text]
 
 
 def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         node = batch["node"].to_numpy()
-        for offset, texts in chunks(batch["text"].tolist()):
-            text, anchor, first, last = anchors(texts)
-            yield pd.DataFrame({"anchor": anchor, "node": node[offset + text], "first": first, "last": last})
+        for owner, place, texts in overlapping_pieces(batch["text"].tolist()):
+            text, anchor, kind, first, last = anchors(texts)
+            yield pd.DataFrame({"anchor": anchor, "kind": kind, "node": node[owner[text]],
+                                "first": place[text] + first, "last": place[text] + last})
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The bytes around each anchor that occurs again."""
+    """The bytes of each run."""
     for batch in batches:
         for node, text, runs in zip(batch["node"], batch["text"], batch["runs"]):
             raw = text.encode("utf-8", "surrogatepass")
-            yield pd.DataFrame([(r["anchor"], node, r["first"], raw[r["first"]:r["last"] + LENGTH]) for r in runs],
-                               columns=["anchor", "node", "first", "around"])
+            yield pd.DataFrame([(r["anchor"], r["times"], node, r["first"], raw[r["first"]:r["last"] + LENGTH]) for r in runs],
+                               columns=["anchor", "times", "node", "first", "around"])
 
 
-def repeated_starts(around: list[bytes], times: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """Runs of starts whose strings occur more than once: index, first and last start.
-
-    ``around`` holds different byte strings, each of which occurs ``times`` times.
-    """
-    hashes = string_hashes(np.frombuffer(b"".join(around), np.uint8), LENGTH)
-    sizes = np.fromiter(map(len, around), np.int64, len(around))
-    begins = np.cumsum(sizes) - sizes
-    which = np.repeat(np.arange(len(around)), sizes - LENGTH + 1)
-    start = np.arange(len(which)) - np.repeat(np.cumsum(sizes - LENGTH + 1) - (sizes - LENGTH + 1), sizes - LENGTH + 1)
-    _, code = np.unique(hashes[begins[which] + start], return_inverse=True)
-    at = np.flatnonzero(np.bincount(code, times[which])[code] > 1)
-    edge = np.flatnonzero((np.diff(at) != 1) | (np.diff(which[at]) != 0))
-    for a, b in zip(at[np.concatenate([[0], edge + 1])] if len(at) else [], at[np.append(edge, len(at) - 1)] if len(at) else []):
-        yield which[a], start[a], start[b]
+def hashed_strings(rows: pd.DataFrame) -> pd.DataFrame:
+    """Every string of ``LENGTH`` bytes in ``around``, as a hash, with its start in the text."""
+    hashes = [string_hashes(prefix_sums(np.frombuffer(around, np.uint8)), LENGTH).view(np.int64) for around in rows["around"]]
+    sizes = [len(h) for h in hashes]
+    return pd.DataFrame({name: np.repeat(rows[name].to_numpy(), sizes) for name in ("anchor", "times", "node", "first")}
+                        | {"start": np.concatenate([np.arange(n) for n in sizes]), "string": np.concatenate(hashes)})
 
 
 def _match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Repeated starts among rows that come sorted by anchor; an anchor's rows are looked at together."""
+    """First and last repeated start of each run; the rows come sorted by anchor, and an anchor's are compared together."""
     def matched(rows: pd.DataFrame) -> pd.DataFrame:
-        code, around = pd.factorize(rows["around"])
-        runs = pd.DataFrame(repeated_starts(list(around), np.bincount(code)), columns=["code", "low", "high"], dtype="int64")
-        found = pd.DataFrame({"code": code, "node": rows["node"].to_numpy(), "start": rows["first"].to_numpy()}).merge(runs, on="code")
-        return pd.DataFrame({"node": found["node"], "first": found["start"] + found["low"], "last": found["start"] + found["high"]})
+        strings = hashed_strings(rows)
+        _, code = np.unique(strings["string"], return_inverse=True)
+        again = strings[(np.bincount(code, strings["times"])[code] > 1) & (strings["times"] == 1)]
+        ends = again.groupby(["node", "first"])["start"].agg(["min", "max"]).reset_index()
+        return pd.DataFrame({"node": ends["node"], "first": ends["first"] + ends["min"], "last": ends["first"] + ends["max"]})
 
     waiting: list[pd.DataFrame] = []
     for batch in batches:
@@ -114,43 +134,51 @@ def _match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield matched(pd.concat(waiting))
 
 
-def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every string of ``LENGTH`` bytes around an anchor, as a hash."""
-    for batch in batches:
-        hashes = [string_hashes(np.frombuffer(around, np.uint8), LENGTH).view(np.int64) for around in batch["around"]]
-        sizes = [len(h) for h in hashes]
-        yield pd.DataFrame({name: np.repeat(batch[name].to_numpy(), sizes) for name in ("anchor", "kind", "times")}
-                           | {"start": np.concatenate([np.arange(n) for n in sizes]), "string": np.concatenate(hashes)})
+def repeated_anchors(rows: DataFrame) -> DataFrame:
+    """Every run of strings whose anchor occurs again; those of equal texts once."""
+    found = stored(rows.mapInPandas(_find_anchors, PLACE), "anchors")
+    again = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchors-again")
+    return stored(join_counted(found, again, ["anchor"]).drop("n").dropDuplicates(["anchor", "node", "first"]), "repeated-anchors")
 
 
-def anchor_runs(rows: DataFrame) -> DataFrame:
-    """For each node, runs of strings whose anchor occurs again: ``few`` at up to ``TOGETHER`` places, and ``many``."""
-    found = stored(rows.mapInPandas(_find_anchors, "anchor long, node long, first long, last long")
-                   .dropDuplicates(["anchor", "node", "first"]), "anchors")
-    again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", (F.col("n") > TOGETHER).alias("often"))
-    run = F.struct("anchor", "first", "last")
-    return stored(found.join(again, "anchor").groupBy("node").agg(
-        F.collect_list(F.when(~F.col("often"), run)).alias("few"), F.collect_list(F.when(F.col("often"), run)).alias("many")), "anchor-runs")
+def differing(kinds: DataFrame) -> DataFrame:
+    """The ``kinds`` of surroundings whose anchor also has others, with their number ``n``."""
+    several = stored(kinds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchors-that-differ")
+    return stored(join_counted(kinds, several, ["anchor"]), "differing")
 
 
-def surroundings(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """The bytes around the anchor of each of ``runs``, once for equal texts."""
+def surroundings(rows: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The bytes of one place of each of ``kinds``."""
+    runs = kinds.groupBy("place.node").agg(F.collect_list(F.struct("anchor", "times", "place.first", "place.last")).alias("runs"))
     texts = rows.join(runs.select("node"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-    return texts.join(runs, "node").select("node", "text", "runs").mapInPandas(_cut, "anchor long, node long, first long, around binary")
+    return texts.join(runs, "node").mapInPandas(_cut, "anchor long, times long, node long, first long, around binary")
+
+
+def count_strings(around: DataFrame) -> DataFrame:
+    """What ``_match`` finds, for anchors with any number of surroundings: by sums that no single task has to hold."""
+    strings = stored(around.mapInPandas(lambda batches: map(hashed_strings, batches),
+                                        "anchor long, times long, node long, first long, start long, string long"), "strings")
+    again = stored(strings.groupBy("anchor", "string").agg(F.sum("times").alias("n")).where("n > 1"), "repeated-strings")
+    ends = join_counted(strings.where("times = 1"), again, ["anchor", "string"]).groupBy("node", "first").agg(
+        F.min("start").alias("low"), F.max("start").alias("high"))
+    return ends.select("node", (F.col("first") + F.col("low")).alias("first"), (F.col("first") + F.col("high")).alias("last"))
 
 
-def count_strings(places: DataFrame) -> DataFrame:
-    """Repeated starts at anchors with any number of places, by sums that no single task has to hold.
+def repeated_runs(rows: DataFrame) -> DataFrame:
+    """Node, first and last start of runs of strings whose bytes all occur again in some string of another place.
 
-    All strings around an anchor overlap, so the first and last repeated one tell which bytes go.
+    All strings of a run cover its anchor, so the first and last repeated one tell which bytes go.
     """
-    places = stored(places.withColumn("kind", F.xxhash64("around")), "crowded-anchors")
-    kinds = places.groupBy("anchor", "kind", "around").agg(F.count("*").alias("times"))
-    strings = stored(kinds.mapInPandas(_strings, "anchor long, kind long, times long, start long, string long"), "crowded-strings")
-    again = strings.groupBy("anchor", "string").agg(F.sum("times").alias("n")).where("n > 1").select("anchor", "string")
-    ends = strings.join(again, ["anchor", "string"]).groupBy("anchor", "kind").agg(F.min("start").alias("low"), F.max("start").alias("high"))
-    return places.drop("around").join(ends, ["anchor", "kind"]).select(
-        "node", (F.col("first") + F.col("low")).alias("first"), (F.col("first") + F.col("high")).alias("last"))
+    places = repeated_anchors(rows)
+    kinds = stored(places.groupBy("anchor", "kind").agg(
+        F.count("*").alias("times"), F.min(F.struct("node", "first", "last")).alias("place")), "surroundings")
+    copied = kinds.where("times > 1").select("anchor", "kind", F.col("times").alias("n"))
+    whole = join_counted(places, copied, ["anchor", "kind"]).select("node", "first", "last")
+    others = differing(kinds)
+    few = surroundings(rows, others.where(F.col("n") <= TOGETHER)).repartition("anchor").sortWithinPartitions("anchor")
+    found = whole.union(few.mapInPandas(_match, "node long, first long, last long"))
+    many = others.where(F.col("n") > TOGETHER)
+    return found if many.isEmpty() else found.union(count_strings(surroundings(rows, many)))
 
 
 REMAINS = T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("n_removed", T.LongType()),
@@ -183,12 +211,7 @@ def remove_repeated_spans(docs: DataFrame, text_col: str = "text", keep: tuple[s
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(text.alias("text"), F.xxhash64(text).alias("node"))
-    runs = anchor_runs(rows)
-    few, many = (runs.select("node", F.col(name).alias("runs")).where(F.size("runs") > 0) for name in ("few", "many"))
-    matches = surroundings(rows, few).repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_match, "node long, first long, last long")
-    if not many.isEmpty():
-        matches = matches.union(count_strings(surroundings(rows, many)))
-    matches = matches.groupBy("node").agg(F.collect_list(F.struct("first", "last")).alias("found"))
+    matches = repeated_runs(rows).groupBy("node").agg(F.collect_list(F.struct("first", "last")).alias("found"))
     copies = rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node", F.lit(True).alias("copied"))
     marks = stored(matches.join(copies, "node", "full"), "repeated-runs")
     marked = docs.select(*keep, text.alias("_text"), F.xxhash64(text).alias("node")).join(marks, "node", "left")

@@ -46,7 +46,14 @@ def test_passage_in_many_texts(spark, documents, monkeypatch):
     rows = [(1000 + i, f"{i * 7919} begins " * (i % 3) + licence[i % 5 * 40:] + f" ends {i * 104729}" * (i % 4)) for i in range(90)]
     docs = documents.where("length(text) < 2000").orderBy("doc_id").limit(60).select("doc_id", "text").union(
         spark.createDataFrame(rows, "doc_id long, text string"))
-    runs = repeated_spans.anchor_runs(docs.select("text", F.xxhash64("text").alias("node")))
-    together = runs.select(F.explode("few").alias("run")).groupBy("run.anchor").count().agg(F.max("count")).first()[0]
-    assert together <= 20 and runs.where("size(many) > 0").count() >= 80
+    kinds = repeated_spans.repeated_anchors(docs.select("text", F.xxhash64("text").alias("node"))).groupBy("anchor").agg(
+        F.countDistinct("kind").alias("n"))
+    assert kinds.where("n > 20").count() > 0
     assert check(docs) > 0
+
+
+def test_long_texts_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "CHUNK", 300)
+    words = " ".join(str(i * i) for i in range(400))
+    rows = [(1, words), (2, "x" + words[450:1700]), (3, "y" * 900), (4, words[:199]), (5, "z " + words[700:905])]
+    assert check(spark.createDataFrame(rows, "doc_id long, text string")) > 0
