@@ -12,8 +12,8 @@ a whole.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -30,6 +30,8 @@ GRAM = 32
 WINDOW = LENGTH - GRAM + 1
 #: Different surroundings of one anchor that are compared together in one task at most.
 TOGETHER = 2000
+#: Rows that a task hands on at a time.
+ROWS = 10_000
 PLACE = "anchor long, kind long, node long, first long, last long"
 
 
@@ -99,11 +101,16 @@ def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes of each run."""
-    for batch in batches:
-        for node, text, runs in zip(batch["node"], batch["text"], batch["runs"]):
+    def rows(texts: pd.DataFrame) -> Iterator[tuple]:
+        for node, text, runs in zip(texts["node"], texts["text"], texts["runs"]):
             raw = text.encode("utf-8", "surrogatepass")
-            yield pd.DataFrame([(r["anchor"], r["times"], node, r["first"], raw[r["first"]:r["last"] + LENGTH]) for r in runs],
-                               columns=["anchor", "times", "node", "first", "around"])
+            for r in runs:
+                yield r["anchor"], r["times"], node, r["first"], raw[r["first"]:r["last"] + LENGTH]
+
+    for batch in batches:
+        cut = rows(batch)
+        while part := list(islice(cut, ROWS)):
+            yield pd.DataFrame(part, columns=["anchor", "times", "node", "first", "around"])
 
 
 def hashed_strings(rows: pd.DataFrame) -> pd.DataFrame:
