@@ -119,3 +119,12 @@ def test_csv_reader_lands_by_column_name(spark):
         (100.0, 102.0, 99.0, 101.0, 10.0), (101.0, 104.0, 100.0, 103.0, 20.0), (1.0, 4.0, 0.5, 2.0, 7.0)]
     assert all(str(r.trade_date) == "2024-01-08" for r in clean)
     assert [r.reason for r in quarantine_rows(raw).collect()] == ["bad_price"]
+
+
+def test_texts_are_parsed_once_and_bars_dealt_before_they_are_sorted(spark):
+    texts = [f"string(id) {c}" for c in ("feed", "symbol", "time", "open", "high", "low", "close", "volume", "source_file")]
+    raw = spark.range(3).selectExpr(*texts, "timestamp_seconds(id) received_at")
+    checks = quarantine_rows(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert checks.count("RLIKE(trim(") == 6
+    plan = land_bars(raw)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
