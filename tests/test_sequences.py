@@ -140,3 +140,9 @@ def test_rollout_backtest_against_a_plain_loop(spark):
         errors = [(close[i + r.step - 1] - close[i - 1]) ** 2 for i in range(first, n) if i + r.step - 1 < n]
         assert r.n == len(errors) and np.isclose(r.mse_naive, np.mean(errors)) and r.mse_close < 1e-6
     assert len({(r.step, r.n, r.mse_naive) for r in found}) == steps
+
+
+def test_one_pass_makes_sequences(spark):
+    bars = spark.range(3).selectExpr("'f' feed", "'s' symbol", "timestamp_seconds(id) time", "1D open", "1D high", "1D low", "1D close", "1D volume")
+    plan = feat.sliding_sequences(bars, 2)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1
