@@ -84,3 +84,18 @@ def test_display_time_daylight_saving(spark):
     df = spark.createDataFrame([(t,) for t in times], "time timestamp")
     local = [r.local_time for r in display_time(df).orderBy("time").collect()]
     assert [(t.hour, t.minute) for t in local] == [(16, 0), (17, 0), (1, 30), (1, 30)]
+
+
+def test_payoff_curve_sums_legs_without_shuffling_grid_rows(spark):
+    strategies = spark.createDataFrame([(1, 10.0, 60.0, None), (2, 10.0, 12.0, 0.5), (3, 10.0, 12.0, 0.0), (4, 10.0, 12.0, 1.0)],
+                                       "strategy_id long, grid_start double, grid_stop double, grid_step double")
+    legs = spark.createDataFrame([(1, 1, 30.0, 3.15, 1), (1, 2, 32.5, 1.8, -2), (1, 2, 32.5, 1.8, -2), (1, 3, 35.0, 0.85, 1), (2, 1, 11.0, None, 1), (2, 2, 11.0, 1.0, 1), (3, 1, 11.0, 1.0, 1)],
+                                 "strategy_id long, leg_id int, strike double, premium double, quantity int")
+
+    def rows(curve):
+        return sorted((r.strategy_id, r.i, r.price, r.payoff and round(r.payoff, 9)) for r in curve.collect())
+
+    curve = opt.payoff_curve(strategies, legs)
+    assert rows(curve) == rows(opt.strategy_payoff(opt.leg_payoffs(strategies, legs))) and curve.count() == 54
+    plan = curve._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate")]
