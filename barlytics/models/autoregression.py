@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from barlytics.functions.arrays import let
 from barlytics.models.linear import solve_ridge, sufficient_statistics
+from barlytics.operators.ordering import join_series
 
 N_FEATURES = 5
 #: Place of the close among the features.
@@ -50,7 +51,7 @@ def predict_next(beta: Column, window: Column, length: int) -> Column:
 def score_next_bar(models: DataFrame, sequences: DataFrame, length: int, series: Sequence[str]) -> DataFrame:
     """Per series: number of test sequences and the mean squared one-step error
     over them and the five scaled features."""
-    test = sequences.where(F.col("split") == "test").join(models.select(*series, "beta"), list(series))
+    test = join_series(sequences.where(F.col("split") == "test"), models.select(*series, "beta"), series)
     pred = predict_next(F.col("beta"), F.col("x"), length)
     sq = F.aggregate(F.zip_with(pred, F.col("y"), lambda a, b: (a - b) * (a - b)), F.lit(0.0),
                      lambda acc, v: acc + v) / N_FEATURES

@@ -12,7 +12,7 @@ from barlytics.models.autoregression import fit_next_bar as fit_next_bar_models
 from barlytics.models.autoregression import score_next_bar as score_models
 from barlytics.operators import features as feat
 from barlytics.operators.metrics import score
-from barlytics.operators.ordering import holdout_split, last_rows
+from barlytics.operators.ordering import holdout_split, join_series, last_rows
 from barlytics.plans.landing import clean_bars_5m
 from barlytics.sources.tables import overwrite_table
 
@@ -171,7 +171,7 @@ def backtest_rollout(bars: DataFrame, length: int = LENGTH, steps: int = STEPS,
         "x": F.transform("x", lambda bar: F.transform(bar, scaled)), "y": F.transform("y", scaled),
         "ahead": F.transform("ahead", lambda close: scaled(close, F.lit(CLOSE)))})
     models = fit_next_bar_models(inputs, length, keyed, ridge).select(*keyed, "beta")
-    errors = rolled_closes(inputs.where("split = 'test'").join(models, keyed), length, steps, keyed)
+    errors = rolled_closes(join_series(inputs.where("split = 'test'"), models, keyed), length, steps, keyed)
     errors = errors.groupBy(*keyed, "step").agg(F.sum("sse").alias("sse"))
 
     # What doesn't depend on the scaling is computed once for both.

@@ -146,3 +146,10 @@ def test_one_pass_makes_sequences(spark):
     bars = spark.range(3).selectExpr("'f' feed", "'s' symbol", "timestamp_seconds(id) time", "1D open", "1D high", "1D low", "1D close", "1D volume")
     plan = feat.sliding_sequences(bars, 2)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Window [") == 1
+
+
+def test_bars_are_not_sorted_to_meet_their_series(spark):
+    rows = spark.range(3).selectExpr("'f' feed", "string(id) symbol", "timestamp_seconds(id) time", "1D open", "1D high", "1D low", "1D close", "1D volume")
+    for df in (feat.future_grid(rows), feat.minmax_scale(rows, feat.minmax_stats(rows))):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
