@@ -8,7 +8,8 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from barlytics.models.additive import AdditiveSpec, Seasonality, fit_additive, forecast_components, predict_additive
+from barlytics.models.additive import (AdditiveSpec, Seasonality, _design_inputs, design, design_matrix, fit_additive, forecast_components,
+                                       predict_additive)
 from barlytics.models.linear import solve_ridge, sufficient_statistics
 
 START = dt.datetime(2024, 1, 1)
@@ -55,6 +56,15 @@ def test_additive_with_regressor_and_components(spark):
     assert all(abs(r.slope - 0.5) < 1e-6 for r in slopes)
 
 
+def test_fits_and_forecasts_lay_out_the_same_features(spark):
+    spec = AdditiveSpec(seasonalities=(Seasonality("weekly", 7.0, 2),), regressors=("volume",), changepoints=3)
+    rows = spark.range(50).selectExpr("timestamp_seconds(1.7e9 + id * 300) time", "double(id) volume", "1.7e9D t0", "1.7e9D + 9000 t1",
+                                      "3D mean_volume", "2D std_volume")
+    found = rows.select(design(spec).alias("x"), F.array(*_design_inputs(spec)).alias("inputs")).collect()
+    assert len(found[0].inputs) == 3 and len(found[0].x) == spec.p
+    assert np.allclose(design_matrix(spec, np.array([r.inputs for r in found])), [r.x for r in found], rtol=0, atol=1e-9)
+
+
 def test_ridge_matches_numpy(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(500, 4))
