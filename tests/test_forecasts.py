@@ -127,3 +127,11 @@ def test_blend_counts_the_forecasts_present(spark):
     part = spark.createDataFrame([("f", "S", t, 1.0, 0.0, 2.0)], "feed string, symbol string, time timestamp, yhat double, yhat_lower double, yhat_upper double")
     rows = cm.blend({"day": part, "month": part.withColumn("yhat", F.lit(4.0)), "quarter": part.limit(0)}, {"day": 0.5, "month": 0.25, "quarter": 0.25}).collect()
     assert [(r.yhat, r.sources) for r in rows] == [(2.0, 2)]
+
+
+def test_cascade_reads_only_bars_that_its_forecast_can_reach(spark):
+    rows = spark.range(3).selectExpr("'f' feed", "'s' symbol", "timestamp_seconds(id) time", "1D open", "1D high", "1D low", "1D close")
+    cascade = cm.cascade_forecast(rows, dt.datetime(2024, 10, 23, 14, 30), cm.PRESETS["two_day"])
+    plan = cascade.forecast._jdf.queryExecution().optimizedPlan().toString()
+    cascade.release()
+    assert "< 2024-10-24 10:00:00" in plan
