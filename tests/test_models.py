@@ -56,6 +56,14 @@ def test_additive_with_regressor_and_components(spark):
     assert all(abs(r.slope - 0.5) < 1e-6 for r in slopes)
 
 
+def test_unknown_regressor_gives_unknown_forecast(spark):
+    df = planted(spark, with_volume=True, symbols=("A",))
+    spec = AdditiveSpec(regressors=("volume",), changepoints=0)
+    grid = df.limit(2).withColumn("volume", F.when(F.col("time") > F.lit("2024-01-01"), F.col("volume")))
+    pred = predict_additive(fit_additive(df, ["symbol"], spec), grid, ["symbol"], spec)
+    assert [r.yhat is None for r in pred.orderBy("time").collect()] == [True, False]
+
+
 def test_fits_and_forecasts_lay_out_the_same_features(spark):
     spec = AdditiveSpec(seasonalities=(Seasonality("weekly", 7.0, 2),), regressors=("volume",), changepoints=3)
     rows = spark.range(50).selectExpr("timestamp_seconds(1.7e9 + id * 300) time", "double(id) volume", "1.7e9D t0", "1.7e9D + 9000 t1",
