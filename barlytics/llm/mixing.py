@@ -53,8 +53,9 @@ def domain_shares(docs: DataFrame, domains: list[str], words: dict[str, list[flo
     known = F.broadcast(spark.createDataFrame([(w, v) for w, v in words.items()], "word string, logs array<double>"))
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), F.monotonically_increasing_id().alias("_row"))
     each = rows.select("_id", "_row", F.explode_outer(split_words(ascii_lower(F.col("_text")), NOT_LETTERS)).alias("word")).join(known, "word", "left")
-    sums = each.groupBy("_row").agg(
-        F.first("_id").alias("_id"), F.count("word").alias("n_tokens"), F.count("logs").alias("_known"),
+    # The id is part of the key, as rows that carry a composite id along would be sorted by Spark.
+    sums = each.groupBy("_row", "_id").agg(
+        F.count("word").alias("n_tokens"), F.count("logs").alias("_known"),
         *[F.coalesce(F.sum(F.get("logs", F.lit(k))), F.lit(0.0)).alias(f"_log{k}") for k in range(len(domains))])
     trust = F.least(F.lit(1.0), EVIDENCE / F.greatest("_known", F.lit(1)))
     logs = F.array(*[F.lit(p) + F.col(f"_log{k}") * trust for k, p in enumerate(priors)])

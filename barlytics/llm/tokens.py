@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -40,7 +40,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def chunks(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
+def chunks(texts: Iterable[str | None]) -> Iterator[tuple[int, list[bytes]]]:
     """First index and UTF-8 texts of consecutive groups; null is empty."""
     group, size, first = [], 0, 0
     for i, text in enumerate(texts):

@@ -130,7 +130,7 @@ def features(texts: list[str | None], model: np.ndarray) -> Iterator[tuple[np.nd
             return ""
         return " ".join(read(m[0]) for m in DISGUISED.finditer(small))
 
-    for offset, group in chunks([f"{t or ''}\n{restored(t)}" for t in texts]):
+    for offset, group in chunks(f"{t or ''}\n{restored(t)}" for t in texts):
         words = Words(*joined(group))
         found = [words.hashes() >> np.uint64(40)]
         for n in BEGINNINGS:

@@ -86,3 +86,11 @@ def test_toxicity_learns_beside_texts_without_words(spark):
     marks = toxicity.learn_toxicity(labelled, letters)
     scores = [r.s for r in labelled.select(toxicity.toxicity_score(F.col("text"), letters, marks).alias("s")).collect()]
     assert min(scores[0:60:2]) > 0.3 > max(scores[1:60:2]) and scores[60:] == [0.0] * 4
+
+
+def test_shares_of_composite_ids_are_not_sorted(spark, odd_docs):
+    docs = odd_docs.withColumn("key", F.struct("doc_id", "source"))
+    shared = mixing.domain_shares(docs, ["a", "b"], {"one": [-1.0, -2.0]}, [-0.5, -0.9], "text", "key")
+    rows = shared.collect()
+    assert len(rows) == docs.count() and sum(r.key.doc_id is None for r in rows) == 1
+    assert "SortAggregate" not in shared._jdf.queryExecution().executedPlan().toString()
