@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +28,36 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage, so that a lost executor costs a reread and not the
     work before it.  Unlike a checkpoint, the table is columnar and compressed.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return _stored_at(df, _new_folder(df.sparkSession, name))
+
+
+def _new_folder(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def _stored_at(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """``stored`` for tables that are read within the block only; they are removed at its end.
+
+    What the block hands on must be stored for good before it ends.
+    """
+    made: list[str] = []
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        made.append(_new_folder(spark, name))
+        return _stored_at(df, made[-1])
+
+    try:
+        yield store
+    finally:
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def join_counted(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:

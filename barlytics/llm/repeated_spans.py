@@ -12,7 +12,7 @@ a whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barlytics.llm.common import join_counted, stored
+from barlytics.llm.common import join_counted, passing_tables, stored
 from barlytics.llm.tokens import BASE, CHUNK, INVERSE, mix, powers
 
 LENGTH = 200
@@ -33,6 +33,8 @@ TOGETHER = 2000
 #: Rows that a task hands on at a time.
 ROWS = 10_000
 PLACE = "anchor long, kind long, node long, first long, last long"
+#: Stores a table under a name and reads it back.
+Store = Callable[[DataFrame, str], DataFrame]
 
 
 def prefix_sums(data: np.ndarray) -> np.ndarray:
@@ -141,17 +143,18 @@ def _match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield matched(pd.concat(waiting))
 
 
-def repeated_anchors(rows: DataFrame) -> DataFrame:
+def repeated_anchors(rows: DataFrame, store: Store = stored) -> DataFrame:
     """Every run of strings whose anchor occurs again; those of equal texts once."""
-    found = stored(rows.mapInPandas(_find_anchors, PLACE), "anchors")
-    again = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchors-again")
-    return stored(join_counted(found, again, ["anchor"]).drop("n").dropDuplicates(["anchor", "node", "first"]), "repeated-anchors")
+    with passing_tables(rows.sparkSession) as passing:
+        found = passing(rows.mapInPandas(_find_anchors, PLACE), "anchors")
+        again = passing(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchors-again")
+        return store(join_counted(found, again, ["anchor"]).drop("n").dropDuplicates(["anchor", "node", "first"]), "repeated-anchors")
 
 
-def differing(kinds: DataFrame) -> DataFrame:
+def differing(kinds: DataFrame, store: Store = stored) -> DataFrame:
     """The ``kinds`` of surroundings whose anchor also has others, with their number ``n``."""
-    several = stored(kinds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchors-that-differ")
-    return stored(join_counted(kinds, several, ["anchor"]), "differing")
+    several = store(kinds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchors-that-differ")
+    return store(join_counted(kinds, several, ["anchor"]), "differing")
 
 
 def surroundings(rows: DataFrame, kinds: DataFrame) -> DataFrame:
@@ -161,31 +164,31 @@ def surroundings(rows: DataFrame, kinds: DataFrame) -> DataFrame:
     return texts.join(runs, "node").mapInPandas(_cut, "anchor long, times long, node long, first long, around binary")
 
 
-def count_strings(around: DataFrame) -> DataFrame:
+def count_strings(around: DataFrame, store: Store = stored) -> DataFrame:
     """What ``_match`` finds, for anchors with any number of surroundings: by sums that no single task has to hold."""
-    strings = stored(around.mapInPandas(lambda batches: map(hashed_strings, batches),
-                                        "anchor long, times long, node long, first long, start long, string long"), "strings")
-    again = stored(strings.groupBy("anchor", "string").agg(F.sum("times").alias("n")).where("n > 1"), "repeated-strings")
+    strings = store(around.mapInPandas(lambda batches: map(hashed_strings, batches),
+                                       "anchor long, times long, node long, first long, start long, string long"), "strings")
+    again = store(strings.groupBy("anchor", "string").agg(F.sum("times").alias("n")).where("n > 1"), "repeated-strings")
     ends = join_counted(strings.where("times = 1"), again, ["anchor", "string"]).groupBy("node", "first").agg(
         F.min("start").alias("low"), F.max("start").alias("high"))
     return ends.select("node", (F.col("first") + F.col("low")).alias("first"), (F.col("first") + F.col("high")).alias("last"))
 
 
-def repeated_runs(rows: DataFrame) -> DataFrame:
+def repeated_runs(rows: DataFrame, store: Store = stored) -> DataFrame:
     """Node, first and last start of runs of strings whose bytes all occur again in some string of another place.
 
     All strings of a run cover its anchor, so the first and last repeated one tell which bytes go.
     """
-    places = repeated_anchors(rows)
-    kinds = stored(places.groupBy("anchor", "kind").agg(
+    places = repeated_anchors(rows, store)
+    kinds = store(places.groupBy("anchor", "kind").agg(
         F.count("*").alias("times"), F.min(F.struct("node", "first", "last")).alias("place")), "surroundings")
     copied = kinds.where("times > 1").select("anchor", "kind", F.col("times").alias("n"))
     whole = join_counted(places, copied, ["anchor", "kind"]).select("node", "first", "last")
-    others = differing(kinds)
+    others = differing(kinds, store)
     few = surroundings(rows, others.where(F.col("n") <= TOGETHER)).repartition("anchor").sortWithinPartitions("anchor")
     found = whole.union(few.mapInPandas(_match, "node long, first long, last long"))
     many = others.where(F.col("n") > TOGETHER)
-    return found if many.isEmpty() else found.union(count_strings(surroundings(rows, many)))
+    return found if many.isEmpty() else found.union(count_strings(surroundings(rows, many), store))
 
 
 REMAINS = T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("n_removed", T.LongType()),
@@ -218,8 +221,9 @@ def remove_repeated_spans(docs: DataFrame, text_col: str = "text", keep: tuple[s
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(text.alias("text"), F.xxhash64(text).alias("node"))
-    matches = repeated_runs(rows).groupBy("node").agg(F.collect_list(F.struct("first", "last")).alias("found"))
     copies = rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node", F.lit(True).alias("copied"))
-    marks = stored(matches.join(copies, "node", "full"), "repeated-runs")
+    with passing_tables(docs.sparkSession) as passing:
+        matches = repeated_runs(rows, passing).groupBy("node").agg(F.collect_list(F.struct("first", "last")).alias("found"))
+        marks = stored(matches.join(copies, "node", "full"), "repeated-runs")
     marked = docs.select(*keep, text.alias("_text"), F.xxhash64(text).alias("node")).join(marks, "node", "left")
     return marked.select(*keep, _remove("_text", "found", F.coalesce("copied", F.lit(False))).alias("_r")).select(*keep, "_r.*")

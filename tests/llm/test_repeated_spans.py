@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from barlytics.config import checkpoint_dir
 from barlytics.llm import repeated_spans
 from barlytics.llm.repeated_spans import LENGTH, remove_repeated_spans
 
@@ -57,3 +58,13 @@ def test_long_texts_in_pieces(spark, monkeypatch):
     words = " ".join(str(i * i) for i in range(400))
     rows = [(1, words), (2, "x" + words[450:1700]), (3, "y" * 900), (4, words[:199]), (5, "z " + words[700:905])]
     assert check(spark.createDataFrame(rows, "doc_id long, text string")) > 0
+
+
+def test_steps_leave_no_tables(spark, documents):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(checkpoint_dir(spark))
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    before = {f.getPath().getName() for f in files.listStatus(folder)} if files.exists(folder) else set()
+    rows = remove_repeated_spans(documents.where("length(text) < 2000").limit(100))
+    left = {f.getPath().getName() for f in files.listStatus(folder)} - before
+    assert {name.rsplit("-", 1)[0] for name in left} == {"repeated-runs"}
+    assert rows.count() == 100
