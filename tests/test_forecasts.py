@@ -135,3 +135,17 @@ def test_cascade_reads_only_bars_that_its_forecast_can_reach(spark):
     plan = cascade.forecast._jdf.queryExecution().optimizedPlan().toString()
     cascade.release()
     assert "< 2024-10-24 10:00:00" in plan
+
+
+def test_only_future_steps_look_for_actual_bars(spark):
+    # Bars every five minutes from 22 October on; the lookback ends at midnight before the 24th.
+    rows = spark.range(700).selectExpr("'f' feed", "'s' symbol", "timestamp '2024-10-22 00:05:00' + make_dt_interval(0, 0, 5 * id) time",
+                                       "100D + id % 7 open", "110D + id % 5 high", "90D - id % 3 low", "100D + id % 11 close")
+    cascade = cm.cascade_forecast(rows, dt.datetime(2024, 10, 23, 14, 30), cm.PRESETS["quarter"])
+    got = cascade.forecast.collect()
+    plan = cascade.forecast._jdf.queryExecution().optimizedPlan().toString()
+    cascade.release()
+    close = {r.time: r.close for r in rows.collect()}
+    assert len(got) == 475 + 120 and all(r.y == close[r.time] for r in got)
+    assert sum(r.held_out for r in got) == 100 and sum(r.is_future for r in got) == 120
+    assert ">= 2024-10-24 00:00:00" in plan
