@@ -76,8 +76,12 @@ def save_analytics_tables(spark: SparkSession, source_dir: str, out_dir: str | N
 
 def refresh_analytics_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """What each saved analytics table holds: rows, series, first and last trading day, read back by name."""
-    reports = [spark.table(name).agg(
-        F.lit(name).alias("table_name"), F.count("*").alias("row_count"), F.count_distinct("feed", "symbol").alias("series"),
-        F.min("trade_date").alias("first_trade_date"), F.max("trade_date").alias("last_trade_date"))
-        for name in save_analytics_tables(spark, source_dir, out_dir)]
-    return reduce(DataFrame.union, reports)
+    names = save_analytics_tables(spark, source_dir, out_dir)
+    # Counted by series first, so that no task reads a whole table; the rows without one keep empty tables in the report.
+    empty = spark.createDataFrame([(name, 0, None, None) for name in names], "table_name string, n long, first date, last date")
+    series = [spark.table(name).groupBy("feed", "symbol").agg(
+        F.count("*").alias("n"), F.min("trade_date").alias("first"), F.max("trade_date").alias("last")).select(
+            F.lit(name).alias("table_name"), "n", "first", "last") for name in names]
+    return reduce(DataFrame.union, series, empty).groupBy("table_name").agg(
+        F.sum("n").alias("row_count"), F.count_if(F.col("n") > 0).alias("series"),
+        F.min("first").alias("first_trade_date"), F.max("last").alias("last_trade_date"))
